@@ -34,8 +34,7 @@ def decode_event(value: Column) -> Column:
     that is null, invalid UTF-8, truncated or not a JSON object gives a
     struct of nulls.
     """
-    parsed = F.from_json(body_text(value), EVENT_SCHEMA, STRICT_JSON_OPTIONS)
-    return F.struct(*[parsed.getField(f.name).alias(f.name) for f in EVENT_SCHEMA.fields])
+    return F.from_json(body_text(value), EVENT_SCHEMA, STRICT_JSON_OPTIONS)
 
 
 def encode_event(user_id: Column, movie_id: Column, rating: Column, timestamp: Column) -> Column:

@@ -12,16 +12,23 @@ chunk) are reduced to the final k.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_BROADCAST_ITEMS = 2_000_000
+DEFAULT_MAX_BROADCAST_ITEMS = 500_000
 _SCORE_CELLS = 4_000_000
 
+# The scoring kernel below runs in Python workers.  Shipping this module by
+# value means executors need numpy and pandas, not an installed copy of the
+# package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _top_k_rows(ids: np.ndarray, scores: np.ndarray, k: int):
     """Row-wise top k of a score matrix; ties go to the lower column (item order)."""
