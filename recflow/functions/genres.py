@@ -12,7 +12,13 @@ def split_genres(text: Column) -> Column:
         .otherwise(F.split(text, r"\|", -1))
 
 
+# Outer white space of any Unicode kind: tab to carriage return, NEL and the
+# Z classes (spaces, line and paragraph separators).  The pattern reads the
+# same in Java and RE2.
+LABEL_TRIM_RE = r"^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$"
+
+
 def clean_label(label: Column) -> Column:
     """Trim outer white space of any Unicode kind; an empty result becomes null."""
-    trimmed = F.regexp_replace(label, r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    trimmed = F.regexp_replace(label, LABEL_TRIM_RE, "")
     return F.when(trimmed != F.lit(""), trimmed)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recflow.config import DEFAULT_AS_OF_MS, SPEED
 from recflow.functions.time import to_epoch_ms
 from recflow.operators.windows import events_as_of, recent_windows, window_statistics
-from recflow.plans.ingest import decoded_messages
+from recflow.plans.ingest import DECODED_MESSAGES_CTE, decoded_messages
 from recflow.plans.layout import Layout, fresh_layout
 from recflow.schemas import SPEED_KEY
 from recflow.sources import snapshots
@@ -53,3 +53,48 @@ def speed_view_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF_
     view = speed_view_as_of(decoded_messages(spark, data_dir), to_epoch_ms(as_of), None)
     snapshots.publish(view.repartition(*SPEED_KEY[:2]), layout.speed_snapshots)
     return snapshots.read_latest(spark, layout.speed_snapshots)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements for the default parameters: as_of 2025-07-01 00:00 UTC
+# (epoch ms 1751328000000), 30-minute windows sliding every 30 seconds.
+
+def window_stats_cte(lookback_hours: float | None, as_of_ms: int | None = DEFAULT_AS_OF_MS) -> str:
+    """CTEs ending in ``stats``: the speed view as of ``as_of_ms`` (None: every event)."""
+    known = "" if as_of_ms is None else f'AND "timestamp" <= {int(as_of_ms)}'
+    recent = "" if lookback_hours is None else \
+        f"WHERE window_end >= make_timestamp(({int(as_of_ms)} - {int(round(lookback_hours * 3_600_000))}) * 1000)"
+    return f"""
+{DECODED_MESSAGES_CTE},
+events AS (
+  SELECT movie_id, rating, "timestamp" AS ts FROM decoded WHERE "timestamp" IS NOT NULL {known}
+),
+slices AS (
+  SELECT (CAST(floor(ts / 30000) AS BIGINT) - k) * 30000 AS start_ms, movie_id, rating
+  FROM events, range(0, 60) AS r(k)
+),
+all_windows AS (
+  SELECT make_timestamp(start_ms * 1000) AS window_start,
+         make_timestamp((start_ms + 1800000) * 1000) AS window_end,
+         movie_id, count(*) AS event_count, avg(CAST(rating AS DOUBLE)) AS average_rating
+  FROM slices GROUP BY start_ms, movie_id
+),
+stats AS (SELECT * FROM all_windows {recent})"""
+
+
+def latest_scores_cte(lookback_hours: float) -> str:
+    """CTEs ending in ``latest``: each movie's mean in its newest window of the lookback."""
+    return f"""
+{window_stats_cte(lookback_hours)},
+latest AS (
+  SELECT movie_id, max(window_end) AS window_end, arg_max(average_rating, window_end) AS average_rating
+  FROM stats WHERE movie_id IS NOT NULL AND movie_id <> 0 AND average_rating IS NOT NULL
+  GROUP BY movie_id
+)"""
+
+
+WINDOW_STATS_SQL = f"WITH {window_stats_cte(24)} SELECT * FROM stats"
+LATEST_SPEED_SCORE_SQL = f"WITH {latest_scores_cte(1)} SELECT * FROM latest"
+SPEED_VIEW_BACKFILL_SQL = f"WITH {window_stats_cte(None)} SELECT * FROM stats"
+# The streamed view after every message: no as-of cut, future events included.
+STREAMED_SPEED_VIEW_SQL = f"WITH {window_stats_cte(None, None)} SELECT * FROM stats"

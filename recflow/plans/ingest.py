@@ -125,3 +125,104 @@ def read_history_by_date(spark: SparkSession, path: str) -> DataFrame:
     back = spark.read.schema(
         "user_id int, movie_id int, rating float, timestamp bigint, event_date date").parquet(path)
     return back.select(*EVENT_COLUMNS, "event_date")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the stored tables (registered as views under their
+# names) that state what the jobs above return; tests compare the two.
+
+HISTORY_CAST_SQL = """
+SELECT TRY_CAST(user_id AS INTEGER) AS user_id, TRY_CAST(movie_id AS INTEGER) AS movie_id,
+       CAST(rating AS FLOAT) AS rating, CAST("timestamp" AS BIGINT) AS "timestamp"
+FROM rating_history"""
+
+# Strict JSON objects only; integers must fit their field, numbers where an
+# integer is expected and strings where a number is expected become null.
+DECODED_MESSAGES_CTE = """
+body AS (
+  SELECT msg_offset, broker_time, value, try(decode(value)) AS txt FROM rating_messages
+),
+parsed AS (
+  SELECT msg_offset, broker_time, value,
+         CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN
+           CASE WHEN json_type(txt) = 'OBJECT' THEN txt END END AS j
+  FROM body
+),
+decoded AS (
+  SELECT msg_offset, broker_time, value,
+    CASE WHEN json_type(j, '$.user_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.user_id') AS INTEGER) END AS user_id,
+    CASE WHEN json_type(j, '$.movie_id') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.movie_id') AS INTEGER) END AS movie_id,
+    CASE WHEN json_type(j, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN TRY_CAST(json_extract_string(j, '$.rating') AS FLOAT) END AS rating,
+    CASE WHEN json_type(j, '$.timestamp') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT) END AS "timestamp"
+  FROM parsed
+)"""
+
+EVENT_DECODE_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT msg_offset, user_id, movie_id, rating, "timestamp",
+       try(make_timestamp("timestamp" * 1000)) AS event_time
+FROM decoded"""
+
+ARCHIVE_ROWS_SQL = f"""
+WITH {DECODED_MESSAGES_CTE}
+SELECT user_id, movie_id, rating, "timestamp" FROM decoded"""
+
+HISTORY_BOOTSTRAP_SQL = HISTORY_CAST_SQL
+
+HISTORY_WITH_ARCHIVE_CTE = f"""
+{DECODED_MESSAGES_CTE},
+history AS (
+  {HISTORY_CAST_SQL}
+  UNION ALL
+  SELECT user_id, movie_id, rating, "timestamp" FROM decoded
+)"""
+
+HISTORY_WITH_ARCHIVE_SQL = f"WITH {HISTORY_WITH_ARCHIVE_CTE} SELECT * FROM history"
+
+TRAINING_RATINGS_CTE = f"""
+{HISTORY_WITH_ARCHIVE_CTE},
+clean AS (
+  SELECT * FROM history
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating)
+)"""
+
+TRAINING_RATINGS_SQL = f"WITH {TRAINING_RATINGS_CTE} SELECT * FROM clean"
+
+HISTORY_BY_EVENT_DATE_SQL = f"""
+WITH {HISTORY_WITH_ARCHIVE_CTE}
+SELECT *, CAST(try(make_timestamp("timestamp" * 1000)) AS DATE) AS event_date FROM history"""
+
+RATINGS_CSV_IMPORT_SQL = r"""
+WITH t AS (
+  SELECT line_no,
+         regexp_replace(user_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS u,
+         regexp_replace(movie_id, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS m,
+         regexp_replace(rating, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS r
+  FROM csv_ratings
+)
+SELECT line_no,
+       CASE WHEN regexp_full_match(u, '-?[0-9]+') THEN TRY_CAST(u AS INTEGER) END AS user_id,
+       CASE WHEN regexp_full_match(m, '-?[0-9]+') THEN TRY_CAST(m AS INTEGER) END AS movie_id,
+       CASE WHEN regexp_full_match(r, '[0-9]*\.?[0-9]*') AND regexp_matches(r, '[0-9]')
+            THEN TRY_CAST(r AS FLOAT) END AS rating
+FROM t"""
+
+CATALOG_CTE = """
+listing AS (
+  SELECT TRY_CAST(movie_id AS INTEGER) AS movie_id, title, genres,
+         row_number() OVER (PARTITION BY TRY_CAST(movie_id AS INTEGER)
+                            ORDER BY title ASC NULLS FIRST, coalesce(genres, '') ASC) AS pick
+  FROM movie_catalog
+),
+catalog AS (
+  SELECT movie_id, title,
+         CASE WHEN genres IS NULL OR genres = '' THEN CAST([] AS VARCHAR[])
+              ELSE string_split(genres, '|') END AS genres
+  FROM listing WHERE pick = 1 AND movie_id IS NOT NULL
+)"""
+
+CATALOG_LOAD_SQL = f"WITH {CATALOG_CTE} SELECT * FROM catalog"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.plans.ingest import training_ratings
+from recflow.plans.ingest import TRAINING_RATINGS_CTE, training_ratings
 from recflow.sources.tables import read_table, user_factors
 
 
@@ -32,3 +32,20 @@ def users_without_vectors(clean: DataFrame, users: DataFrame) -> DataFrame:
 
 def users_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_without_vectors(training_ratings(spark, data_dir), user_factors(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+UNKNOWN_MOVIE_REPORT_SQL = f"""
+WITH {TRAINING_RATINGS_CTE},
+ids AS (SELECT DISTINCT TRY_CAST(movie_id AS INTEGER) AS movie_id FROM movie_catalog)
+SELECT movie_id, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users
+FROM clean WHERE movie_id NOT IN (SELECT movie_id FROM ids WHERE movie_id IS NOT NULL)
+GROUP BY movie_id"""
+
+USERS_WITHOUT_RECOMMENDATIONS_SQL = f"""
+WITH {TRAINING_RATINGS_CTE}
+SELECT user_id, count(*) AS n_ratings, count(DISTINCT movie_id) AS n_movies, max("timestamp") AS last_timestamp
+FROM clean WHERE user_id NOT IN (
+  SELECT TRY_CAST(user_id AS INTEGER) FROM user_factors WHERE TRY_CAST(user_id AS INTEGER) IS NOT NULL)
+GROUP BY user_id"""

@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.config import DASHBOARD_TOP_N, DEFAULT_AS_OF_MS, LEADERBOARD_HOURS, SCORING
-from recflow.functions.genres import clean_label
+from recflow.functions.genres import LABEL_TRIM_RE, clean_label
 from recflow.functions.scores import blend, final_score, genre_similarity, round_half_up
 from recflow.functions.time import to_epoch_ms
 from recflow.operators.ranking import check_top_n, rank_within, top_n_global
 from recflow.operators.windows import recent_windows
-from recflow.plans.activity import latest_scores, speed_view_as_of
-from recflow.plans.ingest import catalog_frame, decoded_messages
+from recflow.plans.activity import latest_scores, latest_scores_cte, speed_view_as_of, window_stats_cte
+from recflow.plans.ingest import CATALOG_CTE, catalog_frame, decoded_messages
 from recflow.plans.layout import Layout, fresh_layout
-from recflow.plans.training import scaled_recommendations
+from recflow.plans.training import RECOMMENDATIONS_CTE, scaled_recommendations
 from recflow.sources.tables import stored_profiles
 
 SCORE_PLACES = 6
@@ -275,3 +275,154 @@ def user_genre_distribution(spark: SparkSession, data_dir: str, top_n: int = DAS
 def recommendation_score_series(spark: SparkSession, data_dir: str, top_n: int = DASHBOARD_TOP_N,
                                 as_of=DEFAULT_AS_OF_MS) -> DataFrame:
     return score_series(hybrid_recommendations(spark, data_dir, top_n, as_of), ["user_id"], "final_score")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements for the default parameters: as_of 2025-07-01 00:00 UTC,
+# 1-hour lookback, alpha 0.7, batch range [5, 9], speed range [3, 10].
+# Literals are written as doubles (7e-1) so that both engines do the same
+# floating-point arithmetic.
+
+def round6(x: str) -> str:
+    return f"floor(({x}) * 1e6 + 5e-1) / 1e6"
+
+
+PROFILES_CTE = f"""
+{RECOMMENDATIONS_CTE},
+{CATALOG_CTE},
+usable AS (
+  SELECT b.user_id, b.rank, b.movie_id, b.rating, c.title, c.genres
+  FROM batch b JOIN catalog c ON b.movie_id = c.movie_id WHERE b.movie_id <> 0
+),
+labels AS (
+  SELECT user_id, rank, unnest(genres) AS genre, unnest(range(len(genres))) AS pos FROM usable
+),
+label_counts AS (
+  SELECT user_id, genre, count(*) AS n, min(rank * 100000 + pos) AS first_seen
+  FROM labels GROUP BY user_id, genre
+),
+top_labels AS (
+  SELECT user_id, genre,
+         row_number() OVER (PARTITION BY user_id ORDER BY n DESC, first_seen) AS g
+  FROM label_counts
+),
+inferred AS (
+  SELECT u.user_id,
+         coalesce((SELECT list(t.genre ORDER BY t.g) FROM top_labels t WHERE t.user_id = u.user_id AND t.g <= 2),
+                  CAST([] AS VARCHAR[])) AS preferred_genres
+  FROM (SELECT DISTINCT user_id FROM batch) u
+),
+stored_ranked AS (
+  SELECT TRY_CAST(user_id AS INTEGER) AS user_id, preferred_genres,
+         row_number() OVER (PARTITION BY TRY_CAST(user_id AS INTEGER)
+                            ORDER BY stored_at, array_to_string(preferred_genres, '|')) AS pick
+  FROM user_profiles
+),
+stored AS (SELECT user_id, preferred_genres FROM stored_ranked WHERE pick = 1 AND user_id IS NOT NULL),
+profiles AS (
+  SELECT user_id, preferred_genres, 'stored' AS source FROM stored
+  UNION ALL
+  SELECT user_id, preferred_genres, 'inferred' AS source FROM inferred
+  WHERE user_id NOT IN (SELECT user_id FROM stored)
+)"""
+
+PREFERRED_GENRES_SQL = f"WITH {PROFILES_CTE} SELECT * FROM inferred"
+USER_PROFILES_RESOLVED_SQL = f"WITH {PROFILES_CTE} SELECT * FROM profiles"
+
+
+def hybrid_cte(top_n: int) -> str:
+    """CTEs ending in ``hybrid``: every user's re-ranked batch rows, cut at ``top_n``."""
+    return f"""
+{PROFILES_CTE},
+{latest_scores_cte(1)},
+candidates AS (
+  SELECT u.user_id, u.rank AS batch_rank, u.movie_id, u.title, u.genres, u.rating,
+         l.average_rating AS s, coalesce(p.preferred_genres, CAST([] AS VARCHAR[])) AS prefs
+  FROM usable u LEFT JOIN latest l ON u.movie_id = l.movie_id LEFT JOIN profiles p ON u.user_id = p.user_id
+),
+with_similarity AS (
+  SELECT *, CASE WHEN len(genres) = 0 OR len(prefs) = 0 THEN 0e0
+                 ELSE CAST(len(list_filter(genres, lambda g: list_contains(prefs, g))) AS DOUBLE) / len(genres)
+            END AS sim
+  FROM candidates
+),
+hybrid_scored AS (
+  SELECT user_id, batch_rank, prefs AS preferred_genres, movie_id, title, genres, rating,
+    {round6("CASE WHEN s IS NULL THEN rating ELSE s END")} AS average_rating,
+    {round6("CASE WHEN s IS NULL THEN rating ELSE 7e-1 * rating + (1 - 7e-1) * s END")} AS merge_score,
+    {round6("CASE WHEN s IS NULL THEN 1e0 ELSE sim END")} AS similarity,
+    {round6("CASE WHEN s IS NULL THEN rating ELSE (7e-1 * ((rating - 5e0) / 4e0 * 1e1) + (1 - 7e-1) * ((s - 3e0) / 7e0 * 1e1)) * (1e0 + sim) END")}
+      AS final_score
+  FROM with_similarity
+),
+hybrid AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY final_score DESC, batch_rank) AS INTEGER)
+           AS rank, preferred_genres, movie_id, title, genres, rating, average_rating, merge_score,
+         similarity, final_score
+  FROM hybrid_scored QUALIFY rank <= {int(top_n)}
+)"""
+
+
+HYBRID_RECOMMENDATIONS_SQL = f"WITH {hybrid_cte(10)} SELECT * FROM hybrid"
+SINGLE_USER_RECOMMENDATIONS_SQL = f"WITH {hybrid_cte(10)} SELECT * FROM hybrid WHERE user_id = 13"
+RECOMMENDATION_SCORE_SERIES_SQL = f"""
+WITH {hybrid_cte(DASHBOARD_TOP_N)}
+SELECT user_id, rank, title, coalesce(final_score, 0e0) AS value FROM hybrid"""
+
+USER_GENRE_DISTRIBUTION_SQL = f"""
+WITH {hybrid_cte(DASHBOARD_TOP_N)},
+shown_labels AS (
+  SELECT user_id, regexp_replace(unnest(genres), '{LABEL_TRIM_RE}', '', 'g') AS genre FROM hybrid
+)
+SELECT user_id, genre, count(*) AS n FROM shown_labels WHERE genre <> '' GROUP BY user_id, genre"""
+
+TRENDING_MOVIES_SQL = f"""
+WITH {RECOMMENDATIONS_CTE},
+{CATALOG_CTE},
+{latest_scores_cte(1)},
+per_movie AS (
+  SELECT movie_id, arg_max(rating, user_id) AS r FROM batch WHERE movie_id <> 0 GROUP BY movie_id
+),
+trending_scored AS (
+  SELECT p.movie_id, c.title, c.genres, {round6("7e-1 * p.r + (1 - 7e-1) * l.average_rating")} AS merge_score
+  FROM per_movie p JOIN latest l ON p.movie_id = l.movie_id JOIN catalog c ON p.movie_id = c.movie_id
+)
+SELECT CAST(row_number() OVER (ORDER BY merge_score DESC, movie_id) AS INTEGER) AS rank,
+       movie_id, title, genres, merge_score
+FROM trending_scored QUALIFY rank <= 10"""
+
+
+def leaderboard_cte(hours: tuple[int, ...]) -> str:
+    """CTEs ending in ``boards``: the top-10 leaderboard for each lookback in ``hours``."""
+    parts = []
+    for h in hours:
+        parts.append(f"""
+  SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY average_rating DESC, movie_id) AS INTEGER) AS rank,
+           movie_id, title, genres, average_rating, {int(h)} AS window_hours
+    FROM (
+      SELECT s.movie_id, c.title, c.genres, {round6("avg(s.average_rating) * 2e0")} AS average_rating
+      FROM stats s JOIN catalog c ON s.movie_id = c.movie_id
+      WHERE s.average_rating IS NOT NULL
+        AND s.window_end >= make_timestamp(({DEFAULT_AS_OF_MS} - {int(h) * 3_600_000}) * 1000)
+      GROUP BY s.movie_id, c.title, c.genres
+    ) QUALIFY rank <= 10
+  )""")
+    union = "\n  UNION ALL".join(parts)
+    return f"""
+{window_stats_cte(max(hours))},
+{CATALOG_CTE},
+boards AS ({union}
+)"""
+
+
+SPEED_LEADERBOARD_SQL = f"WITH {leaderboard_cte((1,))} SELECT * FROM boards"
+LEADERBOARD_SCORE_SERIES_SQL = f"""
+WITH {leaderboard_cte(LEADERBOARD_HOURS)}
+SELECT window_hours, rank, title, coalesce(average_rating, 0e0) AS value FROM boards"""
+LEADERBOARD_GENRE_DISTRIBUTION_SQL = f"""
+WITH {leaderboard_cte(LEADERBOARD_HOURS)},
+shown_labels AS (
+  SELECT window_hours, regexp_replace(unnest(genres), '{LABEL_TRIM_RE}', '', 'g') AS genre FROM boards
+)
+SELECT window_hours, genre, count(*) AS n FROM shown_labels WHERE genre <> '' GROUP BY window_hours, genre"""

@@ -14,7 +14,7 @@ from recflow.functions.scores import min_max_scale, round_half_up
 from recflow.operators.sampling import bernoulli_sample, number_copies, order_key
 from recflow.operators.selection import flag_first_k
 from recflow.operators.topk import top_k_by_dot
-from recflow.plans.ingest import training_ratings
+from recflow.plans.ingest import TRAINING_RATINGS_CTE, training_ratings
 from recflow.plans.layout import Layout, fresh_layout
 from recflow.schemas import EVENT_COLUMNS
 from recflow.session import ensure_checkpoint_dir
@@ -264,3 +264,66 @@ def als_batch_view(spark: SparkSession, data_dir: str, layout: Layout | None = N
     layout = layout or fresh_layout(spark, "batch")
     view, _ = build_batch_view(training_ratings(spark, data_dir), layout)
     return view
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements for the jobs with an exact answer.  Factor values are
+# multiples of 1/64, so dot products are exact in any summation order.
+
+USER_TRAIN_QUOTA_SQL = f"""
+WITH {TRAINING_RATINGS_CTE}
+SELECT user_id, count(*) AS total,
+       CASE WHEN count(*) = 1 THEN 1 ELSE CAST(floor(count(*) * 8e-1) AS BIGINT) END AS train_limit
+FROM clean GROUP BY user_id"""
+
+FACTORS_CTE = """
+uf AS (SELECT TRY_CAST(user_id AS INTEGER) AS user_id, features FROM user_factors),
+mf AS (SELECT TRY_CAST(movie_id AS INTEGER) AS movie_id, features FROM movie_factors)"""
+
+FACTOR_PREDICTIONS_CTE = f"""
+{TRAINING_RATINGS_CTE},
+{FACTORS_CTE},
+predictions AS (
+  SELECT c.user_id, c.movie_id, c.rating,
+         list_sum([CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE) FOR x IN list_zip(uf.features, mf.features)])
+           AS prediction
+  FROM clean c JOIN uf ON c.user_id = uf.user_id JOIN mf ON c.movie_id = mf.movie_id
+)"""
+
+FACTOR_PREDICTIONS_SQL = f"WITH {FACTOR_PREDICTIONS_CTE} SELECT * FROM predictions"
+
+FACTOR_RMSE_SQL = f"""
+WITH {FACTOR_PREDICTIONS_CTE}
+SELECT count(*) AS n,
+       sqrt(avg((prediction - CAST(rating AS DOUBLE)) * (prediction - CAST(rating AS DOUBLE)))) AS rmse
+FROM predictions"""
+
+RECOMMENDATIONS_CTE = f"""
+{FACTORS_CTE},
+scored AS (
+  SELECT uf.user_id, mf.movie_id,
+         list_sum([CAST(x[1] AS DOUBLE) * CAST(x[2] AS DOUBLE) FOR x IN list_zip(uf.features, mf.features)])
+           AS score
+  FROM uf, mf
+),
+ranked AS (
+  SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, movie_id) AS INTEGER)
+           AS rank, movie_id, score
+  FROM scored
+),
+recs AS (SELECT * FROM ranked WHERE rank <= 5),
+bounds AS (SELECT min(score) AS lo, max(score) AS hi FROM recs),
+batch AS (
+  SELECT user_id, rank, movie_id,
+         floor(CASE WHEN hi = lo THEN 1e1 ELSE (score - lo) / (hi - lo) * 1e1 END * 1e3 + 5e-1) / 1e3 AS rating,
+         floor(score * 1e3 + 5e-1) / 1e3 AS ori_rating
+  FROM recs, bounds
+)"""
+
+RECOMMEND_FROM_FACTORS_SQL = f"WITH {RECOMMENDATIONS_CTE} SELECT * FROM recs"
+SCALED_RECOMMENDATIONS_SQL = f"WITH {RECOMMENDATIONS_CTE} SELECT * FROM batch"
+BATCH_VIEW_PUBLISH_SQL = f"""
+WITH {RECOMMENDATIONS_CTE}
+SELECT user_id, list({{'movie_id': movie_id, 'rating': rating, 'ori_rating': ori_rating}} ORDER BY rank)
+         AS recommendations
+FROM batch GROUP BY user_id"""
