@@ -36,7 +36,8 @@ def build_session(master: str = "local[*]", app_name: str = "recflow",
     """Create a session with the settings the jobs expect (used by tests and tools)."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     for key, value in {**SESSION_DEFAULTS, **extra}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
