@@ -16,9 +16,13 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)
     Adds ``event_time`` (the epoch-ms ``timestamp`` as a timestamp).  Works on
     tables and on streams alike.
     """
-    event = decode_event(F.col("value")).alias("event")
-    return (messages.select(*keep, event)
-            .select(*keep, *[F.col("event").getField(c).alias(c) for c in EVENT_COLUMNS])
+    # The body is parsed once per message.  Spreading the struct with inline
+    # over a one-element array puts a Generate between the parse and later
+    # filters on the decoded fields, so the optimizer cannot copy the parse
+    # into a scan-side filter, where every copy would parse the body again.
+    event = decode_event(F.col("value"))
+    return (messages.select(*keep, F.inline(F.array(event)))
+            .select(*keep, *EVENT_COLUMNS)
             .withColumn("event_time", millis_to_timestamp(F.col("timestamp"))))
 
 
