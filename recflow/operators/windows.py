@@ -1,4 +1,4 @@
-"""Sliding event-time window statistics, shared by batch jobs and streams."""
+"""Sliding event-time window statistics for batch jobs and streams."""
 
 from __future__ import annotations
 
@@ -28,6 +28,38 @@ def window_statistics(events: DataFrame, size: str = SPEED.size, slide: str = SP
                         "movie_id", "event_count", "average_rating")
 
 
+def pane_window_statistics(events: DataFrame, size_ms: int = SPEED.size_ms,
+                           slide_ms: int = SPEED.slide_ms, time_col: str = "event_time") -> DataFrame:
+    """The same statistics as ``window_statistics``, computed from panes.
+
+    Batch form for large histories.  Events are first summed per
+    (slide-long pane, movie), then each pane's partial sums are added into
+    the ``size / slide`` windows that cover it.  A raw event takes part in
+    one aggregation update instead of one per window it lies in (60 for the
+    speed view), and the window expansion only sees one row per pane and
+    movie, so a hot movie costs at most one row per pane after the
+    map-side combine.
+    """
+    if size_ms % slide_ms:
+        raise ValueError("the window size must be a multiple of the slide")
+    slide_us, size_us = slide_ms * 1000, size_ms * 1000
+    micros = F.unix_micros(F.col(time_col))
+    panes = (events.filter(F.col(time_col).isNotNull())
+             .groupBy((micros - F.pmod(micros, F.lit(slide_us))).alias("pane_us"), F.col("movie_id"))
+             .agg(F.count(F.lit(1)).alias("n"),
+                  F.sum(F.col("rating").cast("double")).alias("total"),
+                  F.count("rating").alias("rated")))
+    first = F.col("pane_us") - F.lit(size_us - slide_us)
+    covered = panes.select(F.explode(F.sequence(first, F.col("pane_us"), F.lit(slide_us))).alias("start_us"),
+                           "movie_id", "n", "total", "rated")
+    sums = covered.groupBy("start_us", "movie_id").agg(
+        F.sum("n").alias("event_count"), F.sum("total").alias("total"), F.sum("rated").alias("rated"))
+    return sums.select(F.timestamp_micros(F.col("start_us")).alias("window_start"),
+                       F.timestamp_micros(F.col("start_us") + F.lit(size_us)).alias("window_end"),
+                       "movie_id", "event_count",
+                       F.when(F.col("rated") > 0, F.col("total") / F.col("rated")).alias("average_rating"))
+
+
 def events_as_of(events: DataFrame, as_of_ms: int, lookback_hours: float | None,
                  size_ms: int = SPEED.size_ms, time_col: str = "event_time") -> DataFrame:
     """Events known at ``as_of`` that can reach a window ending within the lookback.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recflow.config import DEFAULT_AS_OF_MS, SPEED
 from recflow.functions.time import to_epoch_ms
-from recflow.operators.windows import events_as_of, recent_windows, window_statistics
+from recflow.operators.windows import events_as_of, pane_window_statistics, recent_windows
 from recflow.plans.ingest import DECODED_MESSAGES_CTE, decoded_messages
 from recflow.plans.layout import Layout, fresh_layout
 from recflow.schemas import SPEED_KEY
@@ -17,7 +17,7 @@ from recflow.sources import snapshots
 def speed_view_as_of(events: DataFrame, as_of_ms: int, lookback_hours: float | None) -> DataFrame:
     """The speed view known at ``as_of``, limited to windows ending within the lookback."""
     known = events_as_of(events, as_of_ms, lookback_hours, SPEED.size_ms)
-    stats = window_statistics(known, SPEED.size, SPEED.slide)
+    stats = pane_window_statistics(known, SPEED.size_ms, SPEED.slide_ms)
     return stats if lookback_hours is None else recent_windows(stats, as_of_ms, lookback_hours)
 
 

@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from recflow.operators.windows import window_statistics
+from recflow.operators.windows import pane_window_statistics, window_statistics
 from recflow.plans.layout import fresh_layout
 from recflow.sources import snapshots
 from recflow.sources.history import read_history
@@ -77,3 +77,20 @@ def test_streams_survive_restarts_and_equal_batch(spark):
     current = store.current(spark)
     assert current.exceptAll(batch).count() == 0 and batch.exceptAll(current).count() == 0
     assert current.filter(F.col("movie_id").isNull()).count() == 60
+
+
+def test_pane_statistics_equal_direct_windows(spark):
+    # Made-up events: a hot movie, null ids, null and NaN ratings, a null
+    # time, times before 1970 and events exactly on pane boundaries.
+    base = 1_751_328_000_000
+    rows = [(i % 2 if i % 7 else None, float(1 + i % 5) if i % 11 else None, base + i * 13_000)
+            for i in range(300)]
+    rows += [(5, float("nan"), base), (5, 4.0, base + 30_000), (6, 3.0, None),
+             (7, 2.0, -45_000), (7, 5.0, -30_000), (7, 1.0, -1)]
+    events = (spark.createDataFrame(rows, "movie_id int, rating float, ts long")
+              .withColumn("event_time", F.timestamp_millis("ts")))
+    direct = window_statistics(events.filter(F.col("event_time").isNotNull()))
+    panes = pane_window_statistics(events)
+    rounded = [df.withColumn("average_rating", F.round("average_rating", 9)) for df in (direct, panes)]
+    assert panes.count() == direct.count()
+    assert rounded[0].exceptAll(rounded[1]).count() == 0 and rounded[1].exceptAll(rounded[0]).count() == 0
