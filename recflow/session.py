@@ -22,12 +22,28 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+# Stream state (the speed view keeps one entry per window and movie, and
+# without a watermark it never shrinks) goes to RocksDB: off the JVM heap,
+# spilled to local disk, and checkpointed as changelogs instead of full
+# copies.  Applied only where the session still has Spark's built-in value,
+# so a cluster's own choice wins; a restarted query keeps the provider its
+# checkpoint was started with.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        ("org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": ("false", "true"),
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and make sure adaptive execution is on."""
+    """Pin the session to UTC, turn adaptive execution on and pick the state store."""
     for key, value in SESSION_DEFAULTS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, (builtin, value) in STATE_STORE_DEFAULTS.items():
+        if spark.conf.get(key, None) in (None, builtin):
+            spark.conf.set(key, value)
     return spark
 
 
@@ -42,7 +58,7 @@ def build_session(master: str = "local[*]", app_name: str = "recflow",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    return spark
+    return prepare(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
