@@ -10,7 +10,6 @@ from recflow.functions.time import to_epoch_ms
 from recflow.operators.windows import events_as_of, pane_window_statistics, recent_windows
 from recflow.plans.ingest import DECODED_MESSAGES_CTE, decoded_messages
 from recflow.plans.layout import Layout, fresh_layout
-from recflow.schemas import SPEED_KEY
 from recflow.sources import snapshots
 
 
@@ -51,7 +50,9 @@ def speed_view_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF_
     """Rebuild the whole speed view from the archived messages and publish it as a snapshot."""
     layout = layout or fresh_layout(spark, "speed")
     view = speed_view_as_of(decoded_messages(spark, data_dir), to_epoch_ms(as_of), None)
-    snapshots.publish(view.repartition(*SPEED_KEY[:2]), layout.speed_snapshots)
+    # The final aggregation already leaves the view hash-partitioned by its
+    # key; adaptive execution sizes the write tasks, so no extra shuffle.
+    snapshots.publish(view, layout.speed_snapshots)
     return snapshots.read_latest(spark, layout.speed_snapshots)
 
 
