@@ -17,7 +17,7 @@ from recflow.operators.topk import top_k_by_dot
 from recflow.plans.ingest import TRAINING_RATINGS_CTE, training_ratings
 from recflow.plans.layout import Layout, fresh_layout
 from recflow.schemas import EVENT_COLUMNS
-from recflow.session import ensure_checkpoint_dir
+from recflow.session import ensure_checkpoint_dir, new_work_dir
 from recflow.sources import snapshots
 from recflow.sources.tables import movie_factors, user_factors
 
@@ -65,10 +65,13 @@ def split_holdout(clean: DataFrame, ratio: float = TRAINING.split_ratio,
     row order or partitioning.  The selection is exact and skew-safe.
     """
     cols = list(EVENT_COLUMNS)
-    rows = clean.select(*cols)
-    numbered = number_copies(rows, cols).withColumn("_key", order_key(seed, cols))
-    flagged = flag_first_k(numbered, "user_id", "_key", ["movie_id", "rating", "timestamp", "copy"],
-                           train_quota(rows, ratio), "train_limit", "_train")
+    # The numbered rows feed several branches (bucket counts, quotas, the
+    # marked rows); writing them once means the source is read and decoded
+    # once, whatever the branches' pushed-down filters.
+    numbered = materialize(number_copies(clean.select(*cols), cols), "numbered")
+    keyed = numbered.withColumn("_key", order_key(seed, cols))
+    flagged = flag_first_k(keyed, "user_id", "_key", ["movie_id", "rating", "timestamp", "copy"],
+                           train_quota(numbered.select(*cols), ratio), "train_limit", "_train")
     return flagged.select(*cols, F.when(F.col("_train"), F.lit("train"))
                           .otherwise(F.lit("test")).alias("split"))
 
@@ -100,10 +103,17 @@ def model_factors(model: ALSModel) -> DataFrame:
     return users.unionByName(movies)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a reliable checkpoint in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage: write ``df`` once as a Parquet table and read it back.
+
+    The table goes to a new folder under the shared checkpoint root, so it
+    survives lost executors; later branches read only the columns they
+    need, and the planner sees the table's real size when it decides
+    whether a side is small enough to broadcast.
+    """
+    path = new_work_dir(df.sparkSession, f"staged/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def train_rows(split: DataFrame) -> DataFrame:
@@ -117,7 +127,7 @@ def test_rows(split: DataFrame) -> DataFrame:
 def als_fit(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
     """Fit ALS on the training rows of the holdout split; the model is saved for the caller."""
     layout = layout or fresh_layout(spark, "model")
-    split = materialize(holdout_split(spark, data_dir))
+    split = materialize(holdout_split(spark, data_dir), "split")
     model = fit_als(train_rows(split))
     model.write().overwrite().save(f"{layout.root}/model/als")
     return model_factors(model)
@@ -132,7 +142,7 @@ def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the held-out rows by the model fitted on the matching training rows."""
-    split = materialize(holdout_split(spark, data_dir))
+    split = materialize(holdout_split(spark, data_dir), "split")
     model = fit_als(train_rows(split))
     return predict(model, test_rows(split))
 
@@ -194,7 +204,7 @@ def scale_recommendations(recs: DataFrame) -> DataFrame:
     literals; the recommendations are checkpointed first so they are
     computed once.
     """
-    recs = materialize(recs)
+    recs = materialize(recs, "recommendations")
     bounds = recs.agg(F.min("score").alias("lo"), F.max("score").alias("hi")).first()
     lo = F.lit(bounds.lo if bounds.lo is not None else 0.0).cast("double")
     hi = F.lit(bounds.hi if bounds.hi is not None else 0.0).cast("double")
@@ -231,7 +241,7 @@ def publish_batch_view(long_view: DataFrame, root: str) -> str:
 def batch_view_publish(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
     """Publish the batch view twice (a refresh) and read the newest complete snapshot."""
     layout = layout or fresh_layout(spark, "batch")
-    view = materialize(scaled_recommendations(spark, data_dir))
+    view = materialize(scaled_recommendations(spark, data_dir), "batch_view")
     publish_batch_view(view, layout.batch_view)
     publish_batch_view(view, layout.batch_view)
     return snapshots.read_latest(spark, layout.batch_view)
@@ -246,7 +256,7 @@ def build_batch_view(clean: DataFrame, layout: Layout, fraction: float = TRAININ
     scored, so the previous view stays the current one.
     """
     sample = sample_ratings(clean, fraction, sample_seed)
-    split = materialize(split_holdout(sample, seed=split_seed))
+    split = materialize(split_holdout(sample, seed=split_seed), "split")
     counts = split.groupBy("split").count().collect()
     sizes = {r["split"]: r["count"] for r in counts}
     log.info("sample: %d rows, test: %d rows", sum(sizes.values()), sizes.get("test", 0))
