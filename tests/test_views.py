@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recflow.operators.windows import pane_window_statistics, window_statistics
 from recflow.plans.layout import fresh_layout
+from recflow.session import prepare
 from recflow.sources import snapshots
 from recflow.sources.history import read_history
 from recflow.sources.messages import archive_rows, decode_messages
@@ -94,3 +95,18 @@ def test_pane_statistics_equal_direct_windows(spark):
     rounded = [df.withColumn("average_rating", F.round("average_rating", 9)) for df in (direct, panes)]
     assert panes.count() == direct.count()
     assert rounded[0].exceptAll(rounded[1]).count() == 0 and rounded[1].exceptAll(rounded[0]).count() == 0
+
+
+def test_state_store_default_leaves_a_chosen_store_alone(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.unset(key)
+        prepare(spark)
+        assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+        # A made-up class name standing for a store the cluster picked itself.
+        spark.conf.set(key, "org.example.OwnStateStoreProvider")
+        prepare(spark)
+        assert spark.conf.get(key) == "org.example.OwnStateStoreProvider"
+    finally:
+        spark.conf.set(key, before)
