@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recflow.operators.sampling import bernoulli_sample, number_copies, order_key
 from recflow.operators.selection import flag_first_k
 from recflow.operators.topk import top_k_by_dot
-from recflow.plans.training import split_holdout, train_quota
+from recflow.plans.training import materialize, split_holdout, train_quota
 
 
 def made_up_ratings(spark, n_users=40, hot_share=0.33, n=6000, seed=3):
@@ -109,3 +109,12 @@ def test_top_k_matches_brute_force_and_chunking(spark):
         for r in top_k_by_dot(u, m, 5, max_broadcast_items=limit).orderBy("user_id", "rank").collect():
             got.setdefault(r.user_id, []).append((r.movie_id, r.score))
         assert got == want
+
+
+def test_materialize_keeps_rows_and_cuts_lineage(spark):
+    rows = made_up_ratings(spark, n=500)
+    derived = rows.withColumn("doubled", F.col("rating") * 2).filter(F.col("user_id").isNotNull())
+    staged = materialize(derived, "test")
+    assert staged.exceptAll(derived).count() == 0 and derived.exceptAll(staged).count() == 0
+    plan = staged._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in plan and "doubled" in plan and "Filter" not in plan
