@@ -17,8 +17,9 @@ from recflow.operators.topk import top_k_by_dot
 from recflow.plans.ingest import TRAINING_RATINGS_CTE, training_ratings
 from recflow.plans.layout import Layout, fresh_layout
 from recflow.schemas import EVENT_COLUMNS
-from recflow.session import ensure_checkpoint_dir, new_work_dir
+from recflow.session import ensure_checkpoint_dir
 from recflow.sources import snapshots
+from recflow.sources.staging import materialize
 from recflow.sources.tables import movie_factors, user_factors
 
 log = logging.getLogger("recflow.training")
@@ -103,19 +104,6 @@ def model_factors(model: ALSModel) -> DataFrame:
     return users.unionByName(movies)
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Cut the lineage: write ``df`` once as a Parquet table and read it back.
-
-    The table goes to a new folder under the shared checkpoint root, so it
-    survives lost executors; later branches read only the columns they
-    need, and the planner sees the table's real size when it decides
-    whether a side is small enough to broadcast.
-    """
-    path = new_work_dir(df.sparkSession, f"staged/{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def train_rows(split: DataFrame) -> DataFrame:
     return split.filter(F.col("split") == "train").drop("split")
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from recflow.operators.sampling import bernoulli_sample, number_copies, order_key
 from recflow.operators.selection import flag_first_k
 from recflow.operators.topk import top_k_by_dot
-from recflow.plans.training import materialize, split_holdout, train_quota
+from recflow.plans.training import split_holdout, train_quota
+from recflow.sources.staging import materialize
 
 
 def made_up_ratings(spark, n_users=40, hot_share=0.33, n=6000, seed=3):
