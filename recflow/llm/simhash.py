@@ -92,9 +92,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          "fingerprints")
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
     components = connected_components(near_links(distinct.select("fingerprint"), max_distance))
-    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    smallest = linked.filter(F.col("component").isNotNull()).groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = materialize(linked.join(smallest, "component", "left")
+    linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    renamed = linked.join(smallest, "component").select("fingerprint", "component_id")
+    named = materialize(distinct.join(renamed, "fingerprint", "left")
                         .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -108,7 +109,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     others, so they stay, once for each text.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    copies = materialize(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
     text_key = "text key of near duplicates"
     return docs.join(copies, "doc_id", "left_anti").withColumn(text_key, F.xxhash64("text")) \
         .dropDuplicates(["doc_id", text_key]).select(*docs.columns)
