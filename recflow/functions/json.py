@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recflow.schemas import EVENT_SCHEMA
 
@@ -31,10 +32,13 @@ def decode_event(value: Column) -> Column:
 
     Integers that do not fit the field, numbers where an integer is
     expected, and strings where a number is expected become null; a body
-    that is null, invalid UTF-8, truncated or not a JSON object gives a
-    struct of nulls.
+    that is null, invalid UTF-8, truncated, not a JSON object or followed by
+    other text gives null.
     """
-    return F.from_json(body_text(value), EVENT_SCHEMA, STRICT_JSON_OPTIONS)
+    # Read as the content of an array, a second value or stray text shows.
+    # The lambda names the parsed array, so that it is parsed once.
+    parsed = F.from_json(F.concat(F.lit("["), body_text(value), F.lit("]")), T.ArrayType(EVENT_SCHEMA), STRICT_JSON_OPTIONS)
+    return F.transform(F.array(parsed), lambda events: F.when(F.size(events) == 1, events[0]))[0]
 
 
 def encode_event(user_id: Column, movie_id: Column, rating: Column, timestamp: Column) -> Column:

@@ -8,8 +8,11 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Epoch milliseconds whose microsecond value still fits a 64-bit integer.
-_MAX_ABS_MS = 9_223_372_036_854_775
+# Epoch milliseconds whose microsecond value still fits a 64-bit integer, with a day to spare for the
+# windows around a time.
+_MAX_ABS_MS = 9_223_372_036_854_775 - 86_400_000
+# Days from 1970 to the first and last date of a four-digit year.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 
 def to_epoch_ms(value) -> int:
@@ -29,7 +32,7 @@ def to_epoch_ms(value) -> int:
 
 def millis_to_timestamp(ms: Column) -> Column:
     """Epoch milliseconds as a timestamp; null for null or unrepresentable values."""
-    return F.when(F.abs(ms) <= F.lit(_MAX_ABS_MS), F.timestamp_millis(ms))
+    return F.when(ms.between(-_MAX_ABS_MS, _MAX_ABS_MS), F.timestamp_millis(ms))
 
 
 def ms_literal(ms: int) -> Column:
@@ -38,5 +41,6 @@ def ms_literal(ms: int) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    """The UTC calendar date of an epoch-millisecond time."""
-    return F.date_from_unix_date(F.floor(ms / F.lit(86_400_000)).cast("int"))
+    """The UTC calendar date of an epoch-millisecond time; null outside the years 1 to 9999."""
+    day = F.floor(ms / F.lit(86_400_000))
+    return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
