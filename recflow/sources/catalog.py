@@ -4,18 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recflow.functions.genres import split_genres
 from recflow.session import prepare
 
-RAW_CATALOG_SCHEMA = T.StructType([
-    T.StructField("movie_id", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("genres", T.StringType()),
-])
-
-
 def build_catalog(listing: DataFrame) -> DataFrame:
     """Deduplicate a catalog listing and split its genres.
 
@@ -35,8 +27,8 @@ def build_catalog(listing: DataFrame) -> DataFrame:
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``movies.csv`` (header, quoted titles) into the catalog."""
+    """Read ``movies.csv`` (header, quoted titles) into the catalog; columns are found by name."""
     prepare(spark)
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-           .schema(RAW_CATALOG_SCHEMA).csv(path))
+           .csv(path))
     return build_catalog(raw)

@@ -4,19 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from recflow.session import prepare
 
 _EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
-RAW_CSV_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("movie_id", T.StringType()),
-    T.StructField("rating", T.StringType()),
-])
-
-
 def _trimmed(col: str) -> Column:
     return F.regexp_replace(F.col(col), _EDGE_SPACE, "")
 
@@ -46,9 +38,9 @@ def parse_csv_ratings(text_rows: DataFrame) -> DataFrame:
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ratings CSV file (header row, columns by name) into typed rows."""
+    """Read a ratings CSV file (header row; columns are found by name, others ignored) into typed rows."""
     prepare(spark)
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .schema(RAW_CSV_SCHEMA).csv(path))
-    return parse_csv_ratings(raw)
+           .csv(path))
+    return parse_csv_ratings(raw.select("user_id", "movie_id", "rating"))
