@@ -3,10 +3,10 @@
 Users stay where they are: each task scores its users against the item
 matrix and keeps k items per user, so the output is k rows per user and
 no user-item pair is ever materialised as a row.  The item matrix is
-broadcast only after its row count has been checked against
-``max_broadcast_items``; a larger item set is cut into hash chunks that are
-broadcast one after another, and the per-chunk candidates (k per user and
-chunk) are reduced to the final k.
+broadcast only after its size has been checked against
+``max_broadcast_bytes``; a larger item set is cut into hash chunks, of which
+one at a time is broadcast and scored, and the per-chunk candidates (k per
+user and chunk) are reduced to the final k.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_MAX_BROADCAST_ITEMS = 500_000
+from recflow.sources.staging import materialize
+
+DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 _SCORE_CELLS = 4_000_000
 
 # The scoring kernel below runs in Python workers.  Shipping this module by
@@ -85,7 +87,7 @@ def _collect_items(items: DataFrame, item_col: str):
 
 def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, user_col: str = "user_id",
                  item_col: str = "movie_id",
-                 max_broadcast_items: int = DEFAULT_MAX_BROADCAST_ITEMS) -> DataFrame:
+                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
     """``user_col, rank, item_col, score`` for the k best items of every user.
 
     Ranking is by score descending, then item id ascending; scores are the
@@ -95,8 +97,9 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, user_col: str = "us
     spark = users.sparkSession
     items = items.filter(F.col(item_col).isNotNull() & F.col("features").isNotNull())
     users = users.filter(F.col(user_col).isNotNull()).select(user_col, "features")
-    n_items = items.count()
-    n_chunks = max(1, math.ceil(n_items / (0.8 * max_broadcast_items))) if n_items else 1
+    # An id and one double per feature; chunks are made by a hash, so they differ a little in size.
+    n_bytes = items.agg(F.sum(8 * (1 + F.size("features")))).first()[0] or 0
+    n_chunks = max(1, math.ceil(n_bytes / (0.8 * max_broadcast_bytes)))
     schema = T.StructType([
         T.StructField(user_col, T.IntegerType()),
         T.StructField("rank", T.IntegerType()),
@@ -108,13 +111,16 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, user_col: str = "us
         part = items if n_chunks == 1 else items.filter(
             F.pmod(F.xxhash64(F.col(item_col)), F.lit(n_chunks)) == chunk)
         ids, matrix = _collect_items(part, item_col)
-        if len(ids) > max_broadcast_items:
-            raise ValueError(f"item chunk of {len(ids)} rows exceeds the broadcast limit")
         if len(ids) == 0:
             continue
         ids_b = spark.sparkContext.broadcast(ids)
         matrix_b = spark.sparkContext.broadcast(matrix)
-        parts.append(users.mapInPandas(_score_partition(ids_b, matrix_b, k, user_col), schema))
+        scored = users.mapInPandas(_score_partition(ids_b, matrix_b, k, user_col), schema)
+        if n_chunks > 1:  # finish this chunk before the next one is collected
+            scored = materialize(scored, "item_chunk")
+            ids_b.destroy()
+            matrix_b.destroy()
+        parts.append(scored)
     if not parts:
         return spark.createDataFrame([], schema).withColumnRenamed("item", item_col)
     result = parts[0]
