@@ -75,6 +75,10 @@ def events_as_of(events: DataFrame, as_of_ms: int, lookback_hours: float | None,
 
 
 def recent_windows(speed: DataFrame, as_of_ms: int, lookback_hours: float) -> DataFrame:
-    """Windows whose end is at or after ``as_of - lookback``; open windows included."""
+    """Windows that began by ``as_of`` and end at or after ``as_of - lookback``.
+
+    Open windows are included.  Those of events dated in the future aren't:
+    they would stay a movie's newest windows for good.
+    """
     cutoff = as_of_ms - int(round(lookback_hours * 3_600_000))
-    return speed.filter(F.col("window_end") >= ms_literal(cutoff))
+    return speed.filter((F.col("window_end") >= ms_literal(cutoff)) & (F.col("window_start") <= ms_literal(as_of_ms)))

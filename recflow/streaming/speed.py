@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,23 +13,46 @@ from recflow.sources.messages import decode_messages
 from recflow.streaming.upserts import UpsertStore
 
 
+# How far an event's clock may run ahead of the topic's.
+CLOCK_TOLERANCE = "1 minute"
+
+
 def speed_store(root: str) -> UpsertStore:
     """The upsert store holding the speed view, keyed by window and movie."""
     return UpsertStore(root, SPEED_KEY, SPEED_VIEW_SCHEMA)
 
 
+def dated_ahead(tolerance: str = CLOCK_TOLERANCE) -> Column:
+    """Whether an event claims to be later than its arrival, beyond what clocks differ."""
+    return F.coalesce(F.col("event_time") > F.col("broker_time") + F.expr(f"INTERVAL {tolerance}"), F.lit(False))
+
+
+def start_early_events(messages: DataFrame, folder: str, checkpoint_dir: str, trigger: str | None = None,
+                       available_now: bool = False) -> StreamingQuery:
+    """Append the events that a watermarked speed view leaves out to ``folder``, to look into their clocks."""
+    early = decode_messages(messages, keep=("msg_offset", "broker_time")).filter(dated_ahead())
+    writer = early.writeStream.format("parquet").option("path", folder).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif trigger:
+        writer = writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def speed_statistics(messages: DataFrame, watermark: str | None = None,
                      size: str = SPEED.size, slide: str = SPEED.slide) -> DataFrame:
     """Window statistics of a message stream (or table).
 
     Without a watermark every late event still revises its windows and
-    state is kept forever, as in the original speed layer.  With one,
-    windows older than the watermark are finalised, their state is evicted
-    and events that arrive later are ignored.
+    state is kept forever.  With one, windows older than the watermark are
+    finalised, their state is evicted and events that arrive later are
+    ignored.  The watermark follows the greatest event time, so events dated
+    after their arrival are left out: one of them would make all later ones
+    too late.  :func:`start_early_events` keeps those.
     """
-    events = decode_messages(messages, keep=()).filter(F.col("event_time").isNotNull())
+    events = decode_messages(messages, keep=("broker_time",)).filter(F.col("event_time").isNotNull())
     if watermark:
-        events = events.withWatermark("event_time", watermark)
+        events = events.filter(~dated_ahead()).withWatermark("event_time", watermark)
     return window_statistics(events, size, slide)
 
 
