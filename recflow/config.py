@@ -1,7 +1,6 @@
 """Default parameters of the recommender, gathered in one place.
 
-The values are the ones the original service used; every job takes them
-as keyword arguments so that they can be tuned per run.
+Every job takes them as keyword arguments, so that they can be tuned per run.
 """
 
 from __future__ import annotations

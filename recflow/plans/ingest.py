@@ -58,14 +58,14 @@ def event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_quarantine(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
-    """Write messages that are not valid rating events to the quarantine folder.
+    """Publish the messages that are not valid rating events as the newest quarantine snapshot.
 
     The archive keeps every message; quarantine is a copy for inspection.
     """
     layout = layout or fresh_layout(spark, "quarantine")
     bad = quarantine(read_table(spark, data_dir, "rating_messages"))
-    bad.write.mode("append").parquet(layout.quarantine)
-    return spark.read.parquet(layout.quarantine)
+    snapshots.publish(bad, layout.quarantine)
+    return snapshots.read_latest(spark, layout.quarantine)
 
 
 def export_messages(ratings: DataFrame, sent_at_ms: int) -> DataFrame:
@@ -111,12 +111,12 @@ def with_event_date(history: DataFrame) -> DataFrame:
 def history_by_event_date(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
     """Rewrite the history partitioned by UTC event date so time-bounded reads prune files.
 
-    Rows are range-partitioned on (date, time) before the write: each task
-    writes a few contiguous dates, and a very busy date is split over tasks.
+    Rows are dealt out by date before the write, and adaptive execution splits
+    a busy date, or the rows without one, over several tasks.
     """
     layout = layout or fresh_layout(spark, "history")
     dated = with_event_date(history_with_archive(spark, data_dir))
-    (dated.repartitionByRange("event_date", "timestamp")
+    (dated.hint("rebalance", "event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(layout.history_by_date))
     return read_history_by_date(spark, layout.history_by_date)
 

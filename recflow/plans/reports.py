@@ -11,9 +11,9 @@ from recflow.sources.tables import read_table, user_factors
 
 def unknown_movies(clean: DataFrame, catalog_ids: DataFrame) -> DataFrame:
     """Rated movie ids with no catalog row, with rating and distinct-user counts."""
-    missing = clean.join(catalog_ids, "movie_id", "left_anti")
-    return missing.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
-                                           F.countDistinct("user_id").alias("n_users"))
+    rated = clean.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                          F.countDistinct("user_id").alias("n_users"))
+    return rated.join(catalog_ids, "movie_id", "left_anti")
 
 
 def unknown_movie_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,10 @@ def unknown_movie_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_without_vectors(clean: DataFrame, users: DataFrame) -> DataFrame:
     """Users with clean ratings but no factor vector, who get no recommendation at all."""
-    missing = clean.join(users.select("user_id"), "user_id", "left_anti")
-    return missing.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"),
+    active = clean.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_ratings"),
                                           F.countDistinct("movie_id").alias("n_movies"),
                                           F.max("timestamp").alias("last_timestamp"))
+    return active.join(users.select("user_id"), "user_id", "left_anti")
 
 
 def users_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,31 +27,3 @@ SPEED_VIEW_SCHEMA = T.StructType([
     T.StructField("average_rating", T.DoubleType()),
 ])
 SPEED_KEY = ["window_start", "window_end", "movie_id"]
-
-# The batch view in long form: ranked, scaled recommendations per user.
-BATCH_VIEW_SCHEMA = T.StructType([
-    T.StructField("user_id", T.IntegerType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("movie_id", T.IntegerType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("ori_rating", T.DoubleType()),
-])
-
-# The batch view as published: one record per user.
-RECOMMENDATION = T.StructType([
-    T.StructField("movie_id", T.IntegerType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("ori_rating", T.DoubleType()),
-])
-
-CATALOG_SCHEMA = T.StructType([
-    T.StructField("movie_id", T.IntegerType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("genres", T.ArrayType(T.StringType())),
-])
-
-PROFILE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.IntegerType()),
-    T.StructField("preferred_genres", T.ArrayType(T.StringType())),
-    T.StructField("stored_at", T.TimestampType()),
-])
