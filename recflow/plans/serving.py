@@ -1,8 +1,7 @@
 """Serving jobs: profiles, hybrid recommendations, trending, leaderboard and summaries.
 
-The original service answered one request at a time with lookups per
-movie.  Here every query is one lazy plan over the views that answers for
-all users at once; one user's answer is a filter on the same plan.
+Every query is one lazy plan over the views that answers for all users at
+once; one user's answer is a filter on the same plan.
 """
 
 from __future__ import annotations

@@ -86,12 +86,18 @@ def holdout_split(spark: SparkSession, data_dir: str, ratio: float = TRAINING.sp
 
 def fit_als(train: DataFrame, rank: int = TRAINING.rank, max_iter: int = TRAINING.max_iter,
             reg_param: float = TRAINING.reg_param, nonnegative: bool = TRAINING.nonnegative,
-            seed: int = TRAINING.als_seed) -> ALSModel:
-    """Explicit-feedback ALS on ``user_id, movie_id, rating``."""
+            seed: int = TRAINING.als_seed, blocks: int | None = None) -> ALSModel:
+    """Explicit-feedback ALS on ``user_id, movie_id, rating``.
+
+    ``blocks`` is how many tasks share the users and the movies; by default as
+    many as the cluster runs at once, and at least ten.
+    """
     ensure_checkpoint_dir(train.sparkSession)
+    blocks = blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", rank=rank,
               maxIter=max_iter, regParam=reg_param, nonnegative=nonnegative,
-              implicitPrefs=False, coldStartStrategy="drop", seed=seed)
+              implicitPrefs=False, coldStartStrategy="drop", seed=seed,
+              numUserBlocks=blocks, numItemBlocks=blocks)
     return als.fit(train.select("user_id", "movie_id", "rating"))
 
 
@@ -145,6 +151,14 @@ def evaluate_rmse(predictions: DataFrame, what: str = "holdout") -> DataFrame:
     return predictions.sparkSession.createDataFrame([(int(row.n), float(row.rmse))], RMSE_SCHEMA)
 
 
+def coverage(clean: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row ``n_ratings, n_covered, coverage``: ratings whose user and movie both have a vector."""
+    known = clean.join(users.select("user_id").distinct().withColumn("u", F.lit(1)), "user_id", "left") \
+        .join(movies.select("movie_id").distinct().withColumn("m", F.lit(1)), "movie_id", "left")
+    return known.agg(F.count(F.lit(1)).alias("n_ratings"), F.count_if(F.col("u").isNotNull() & F.col("m").isNotNull()).alias("n_covered")) \
+        .withColumn("coverage", F.when(F.col("n_ratings") > 0, F.col("n_covered") / F.col("n_ratings")))
+
+
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE of the fitted model; fails when no test row can be scored."""
     return evaluate_rmse(als_holdout_predictions(spark, data_dir), "holdout")
@@ -249,9 +263,12 @@ def build_batch_view(clean: DataFrame, layout: Layout, fraction: float = TRAININ
     sizes = {r["split"]: r["count"] for r in counts}
     log.info("sample: %d rows, test: %d rows", sum(sizes.values()), sizes.get("test", 0))
     model = fit_als(train_rows(split))
-    evaluate_rmse(predict(model, test_rows(split)), "holdout")
+    error = evaluate_rmse(predict(model, test_rows(split)), "holdout").first()
     users = model.userFactors.select(F.col("id").alias("user_id"), "features")
     movies = model.itemFactors.select(F.col("id").alias("movie_id"), "features")
+    coverage(clean, users, movies) \
+        .select(F.current_timestamp().alias("trained_at"), F.lit(error.n).alias("n"), F.lit(error.rmse).alias("rmse"), "*") \
+        .write.mode("append").parquet(layout.training_runs)
     view = scale_recommendations(recommend(users, movies, k))
     publish_batch_view(view, layout.batch_view)
     return flatten_batch_view(snapshots.read_latest(clean.sparkSession, layout.batch_view)), model
