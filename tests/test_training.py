@@ -105,9 +105,9 @@ def test_top_k_matches_brute_force_and_chunking(spark):
     u = spark.createDataFrame(users, "user_id int, features array<float>")
     m = spark.createDataFrame(movies, "movie_id int, features array<float>")
     want = brute_top_k(users, movies, 5)
-    for limit in (10_000, 25):
+    for limit in (100_000, 2_200):  # bytes: all movies at once, or about 25
         got = {}
-        for r in top_k_by_dot(u, m, 5, max_broadcast_items=limit).orderBy("user_id", "rank").collect():
+        for r in top_k_by_dot(u, m, 5, max_broadcast_bytes=limit).orderBy("user_id", "rank").collect():
             got.setdefault(r.user_id, []).append((r.movie_id, r.score))
         assert got == want
 
