@@ -20,17 +20,14 @@ SCORE_STEPS = 1000      # scores are counted in so many steps to find the thresh
 # Share of the documents labelled good that the threshold must keep.
 GOOD_KEPT = 0.995
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
-FEATURES = ["log_words", "word_length", "symbols", "repeated_lines", "repeated_words", "capitals", "punctuation",
-            "variety"]
+FEATURES = ["word_length", "symbols", "capitals", "variety"]
 EULER = 0.5772156649
 
 
 def features() -> list[Column]:
-    """Rates that don't depend on a text's length, and the length itself."""
+    """Rates that depend little on a text's length, so that short and long ones aren't anomalies in themselves."""
     words, chars = F.greatest(F.col("n_words"), F.lit(1)), F.greatest(F.col("word_chars"), F.lit(1))
-    lines = F.greatest(F.col("n_lines"), F.lit(1))
-    values = [F.log1p("n_words"), F.col("word_chars") / words, F.col("n_symbols") / words, F.col("n_dup_lines") / lines,
-              F.col("n_repeat_words") / words, F.col("n_capitals") / chars, F.col("n_punctuation") / words,
+    values = [F.col("word_chars") / words, F.col("n_symbols") / words, F.col("n_capitals") / chars,
               # the number of different words grows more slowly than the text
               F.log1p("n_distinct_words") / F.greatest(F.log1p("n_words"), F.lit(0.1))]
     return [value.cast("double").alias(name) for value, name in zip(values, FEATURES)]
@@ -96,8 +93,7 @@ def find_threshold(scored: DataFrame, labels: DataFrame, good_kept: float = GOOD
     step = F.floor(F.col("anomaly") * SCORE_STEPS).cast("int")
     counts = scored.join(labels.filter(F.col("quality") == 1).select("doc_id").distinct(), "doc_id") \
         .groupBy(step.alias("step")).count().orderBy("step").collect()
-    total = seen = 0
-    total = sum(r["count"] for r in counts)
+    seen, total = 0, sum(r["count"] for r in counts)
     for r in counts:
         seen += r["count"]
         if seen >= good_kept * total:

@@ -12,8 +12,7 @@ from recflow.llm.wordhash import Block, blocks, phrases
 
 WINDOW_WORDS = 3
 SYMBOLS = b"#*$%&|<>"
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals",
-          "n_punctuation", "n_distinct_words"]
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_distinct_words"]
 
 
 def _table(values) -> np.ndarray:
@@ -25,7 +24,7 @@ def _table(values) -> np.ndarray:
 IN_WORD = ~_table(b" \t\n\v\f\r")
 IN_LINE = ~_table(b"\n")
 CHARACTER_IN_WORD = IN_WORD & ~_table(range(0x80, 0xC0))   # the first byte of each
-IS_SYMBOL, IS_CAPITAL, IS_PUNCTUATION = _table(SYMBOLS), _table(range(65, 91)), _table(b"!?.,;:")
+IS_SYMBOL, IS_CAPITAL = _table(SYMBOLS), _table(range(65, 91))
 
 
 def count_block(block: Block) -> dict[str, np.ndarray]:
@@ -45,16 +44,13 @@ def count_block(block: Block) -> dict[str, np.ndarray]:
     line_starts, line_ends = block.spans(IN_LINE)
     filled = np.searchsorted(starts, line_ends) > np.searchsorted(starts, line_starts)   # with a word
     lines, line_owner = block.hashes(line_starts, line_ends)[filled], block.owner(line_starts)[filled]
-    n_lines = np.bincount(line_owner, minlength=count)
     return {
         "n_words": np.bincount(owner, minlength=count),
         "word_chars": block.sums(CHARACTER_IN_WORD),
         "n_symbols": block.sums(IS_SYMBOL),
-        "n_dup_lines": n_lines - distinct(line_owner, lines, count),
+        "n_dup_lines": np.bincount(line_owner, minlength=count) - distinct(line_owner, lines, count),
         "n_repeat_words": np.bincount(owner[covered], minlength=count),
-        "n_lines": n_lines,
         "n_capitals": block.sums(IS_CAPITAL),
-        "n_punctuation": block.sums(IS_PUNCTUATION),
         "n_distinct_words": distinct(owner, words, count),
     }
 
