@@ -118,14 +118,17 @@ def pieces(text: bytes) -> bytes:
     return b"".join(text[a:a + 2 * BLOCK] for a in starts.tolist())
 
 
-def fit_quality_network(docs: DataFrame, documents_per_label: int = DOCUMENTS_PER_LABEL) -> Network:
-    """Learn from rows of ``text`` and ``quality`` (0 or 1); rows without one of them are ignored.
+def fit_quality_network(docs: DataFrame, labels: DataFrame,
+                        documents_per_label: int = DOCUMENTS_PER_LABEL) -> Network:
+    """Learn from ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, quality``: 0 or 1); other rows are ignored.
 
     The sample has about ``documents_per_label`` documents of each label,
-    chosen by a hash of the text.  Without both labels the network stays
-    undecided.
+    chosen by a hash of their id.  The labels are joined to ids alone, and
+    only the chosen ids, a bounded number, go to the texts.  Without both
+    labels the network stays undecided.
     """
-    known = docs.filter(F.col("text").isNotNull() & F.col("quality").isin(0, 1))
+    known = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")) \
+        .join(docs.filter(F.col("text").isNotNull()).select("doc_id").distinct(), "doc_id")
     sizes = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     network = Network()
     if len(sizes) < 2:
@@ -138,9 +141,9 @@ def fit_quality_network(docs: DataFrame, documents_per_label: int = DOCUMENTS_PE
             yield pa.RecordBatch.from_pydict({"quality": batch.column("quality"), "text": pa.array(parts, pa.binary())})
 
     share = F.when(F.col("quality") == 1, documents_per_label / sizes[1]).otherwise(documents_per_label / sizes[0])
-    sample = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30) < share) \
-        .select(F.col("quality").cast("int").alias("quality"), F.col("text").cast("binary").alias("text")) \
-        .mapInArrow(cut, "quality int, text binary").toPandas()
+    chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
+    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter(F.col("text").isNotNull()) \
+        .join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(cut, "quality int, text binary").toPandas()
     rows = sorted(zip(sample["text"].map(bytes), sample["quality"]))
     network.fit([text for text, _ in rows], np.array([label for _, label in rows], float))
     return network

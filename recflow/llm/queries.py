@@ -68,8 +68,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, as a network fitted on labels that aren't held out predicts it."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    learned = docs.filter(~held_out(F.col("doc_id"))).join(labels.select("doc_id", "quality"), "doc_id")
-    network = fit_quality_network(learned.select("text", "quality"))
+    network = fit_quality_network(docs.filter(~held_out(F.col("doc_id"))), labels)
     return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                        quality_score(F.col("text"), network, spark).alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
