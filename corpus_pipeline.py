@@ -32,8 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that look like those labelled as bad."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    network = fit_quality_network(docs.select("doc_id", "text").join(labels, "doc_id").select("text", "quality"))
+    network = fit_quality_network(docs, read_table(spark, sf_dir, "labels"))
     return docs.filter(quality_score(F.col("text"), network, spark) >= QUALITY_SCORE)
 
 
