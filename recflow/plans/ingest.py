@@ -13,13 +13,13 @@ from recflow.schemas import EVENT_COLUMNS
 from recflow.sources import snapshots
 from recflow.sources.catalog import build_catalog
 from recflow.sources.csv import parse_csv_ratings
-from recflow.sources.history import cast_events, clean_ratings, read_history, union_history, write_seed
+from recflow.sources.history import cast_events, clean_ratings, read_seed, union_history, write_seed
 from recflow.sources.messages import archive_rows, decode_messages, quarantine
 from recflow.sources.tables import read_table
 
 
 def history_bootstrap(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
-    """Replace the seed folder with the stored history, cast to the event schema.
+    """Make the stored history the seed, cast to the event schema.
 
     Nothing is filtered or deduplicated; running it again replaces the seed
     rather than adding to it, and the stream archive's folder is untouched.
@@ -27,7 +27,7 @@ def history_bootstrap(spark: SparkSession, data_dir: str, layout: Layout | None
     """
     layout = layout or fresh_layout(spark, "history")
     write_seed(read_table(spark, data_dir, "rating_history"), layout.seed)
-    return read_history(spark, layout.seed)
+    return read_seed(spark, layout.seed)
 
 
 def ratings_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +116,8 @@ def history_by_event_date(spark: SparkSession, data_dir: str, layout: Layout | N
     """
     layout = layout or fresh_layout(spark, "history")
     dated = with_event_date(history_with_archive(spark, data_dir))
-    (dated.hint("rebalance", "event_date")
-     .write.mode("overwrite").partitionBy("event_date").parquet(layout.history_by_date))
-    return read_history_by_date(spark, layout.history_by_date)
+    path = snapshots.publish(dated.hint("rebalance", "event_date"), layout.history_by_date, partition_by=["event_date"])
+    return read_history_by_date(spark, path)
 
 
 def read_history_by_date(spark: SparkSession, path: str) -> DataFrame:

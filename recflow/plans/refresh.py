@@ -15,7 +15,7 @@ from recflow.plans.serving import hybrid, resolve_profiles
 from recflow.plans.training import build_batch_view
 from recflow.sources import snapshots
 from recflow.sources.catalog import build_catalog
-from recflow.sources.history import clean_ratings, read_history, union_history, write_seed
+from recflow.sources.history import clean_ratings, read_history, read_seed, union_history, write_seed
 from recflow.streaming.archive import start_archive
 from recflow.streaming.speed import speed_store, start_speed_view
 
@@ -45,7 +45,7 @@ def refresh(messages: DataFrame, seed: DataFrame, catalog_listing: DataFrame, st
     spark = messages.sparkSession
     write_seed(seed, layout.seed)
     run_streams_once(messages, layout)
-    history = union_history(read_history(spark, layout.seed), read_history(spark, layout.archive))
+    history = union_history(read_seed(spark, layout.seed), read_history(spark, layout.archive))
     batch, _model = build_batch_view(clean_ratings(history), layout)
     snapshots.publish(build_catalog(catalog_listing), layout.catalog)
     catalog = snapshots.read_latest(spark, layout.catalog)

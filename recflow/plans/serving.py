@@ -21,6 +21,7 @@ from recflow.plans.activity import latest_scores, latest_scores_cte, speed_view_
 from recflow.plans.ingest import CATALOG_CTE, catalog_frame, decoded_messages
 from recflow.plans.layout import Layout, fresh_layout
 from recflow.plans.training import RECOMMENDATIONS_CTE, scaled_recommendations
+from recflow.sources.staging import materialize
 from recflow.sources.tables import stored_profiles
 
 SCORE_PLACES = 6
@@ -103,9 +104,7 @@ def user_profiles_resolved(spark: SparkSession, data_dir: str, layout: Layout |
     layout = layout or fresh_layout(spark, "serving")
     resolved = resolve_profiles(profile_store(spark, data_dir, layout),
                                 scaled_recommendations(spark, data_dir), catalog_frame(spark, data_dir))
-    answer = f"{layout.root}/results/profiles_resolved"
-    resolved.write.mode("overwrite").parquet(answer)
-    result = spark.read.parquet(answer)
+    result = materialize(resolved, "profiles_resolved")
     store_profiles(result, layout)
     return result
 
@@ -170,14 +169,13 @@ def single_user_recommendations(spark: SparkSession, data_dir: str, user_id: int
     mine = batch.filter(F.col("user_id") == F.lit(int(user_id)))
     stored = profile_store(spark, data_dir, layout).filter(F.col("user_id") == F.lit(int(user_id)))
     profile = resolve_profiles(stored, mine, catalog)
-    answer = f"{layout.root}/results/user_{int(user_id)}"
-    hybrid(mine, catalog, speed_scores, profile, top_n).write.mode("overwrite").parquet(answer)
+    answer = materialize(hybrid(mine, catalog, speed_scores, profile, top_n), "user_answer")
     if stored.limit(1).count() == 0:
         inferred = infer_preferences(mine, catalog)
         if inferred.limit(1).count() == 0:
             inferred = spark.createDataFrame([(int(user_id), [])], "user_id int, preferred_genres array<string>")
         store_profiles(inferred.withColumn("source", F.lit("inferred")), layout)
-    return spark.read.parquet(answer)
+    return answer
 
 
 # ---------------------------------------------------------------- trending and leaderboard

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recflow.schemas import EVENT_COLUMNS
 from recflow.session import prepare
+from recflow.sources import snapshots
 
 
 def cast_events(df: DataFrame) -> DataFrame:
@@ -20,14 +21,20 @@ def cast_events(df: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    """Read a history dataset (seed or archive folder) in the event schema."""
+    """Read a history dataset (such as the archive folder) in the event schema."""
     prepare(spark)
     return cast_events(spark.read.parquet(path))
 
 
 def write_seed(df: DataFrame, seed_dir: str) -> None:
-    """Replace the seed folder with these rows.  The archive lives elsewhere."""
-    cast_events(df).write.mode("overwrite").parquet(seed_dir)
+    """Make these rows the seed, in place of an earlier one.  The archive lives elsewhere."""
+    snapshots.publish(cast_events(df), seed_dir)
+
+
+def read_seed(spark: SparkSession, seed_dir: str) -> DataFrame:
+    """The newest seed."""
+    prepare(spark)
+    return cast_events(snapshots.read_latest(spark, seed_dir))
 
 
 def union_history(seed: DataFrame, archive: DataFrame) -> DataFrame:
