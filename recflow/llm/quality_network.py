@@ -18,6 +18,7 @@ EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
 # pieces, spread evenly; predictions always cover the whole text.
 DOCUMENTS_PER_LABEL, PIECES = 800, 8
 EPOCHS, BATCH, RATE, DECAY = 8, 16, 0.008, 1e-4
+EXCERPTS = 0.3                  # share of the texts of which an epoch sees only a short part
 SCORED_BYTES = 1 << 18          # texts that are scored at once
 
 
@@ -101,7 +102,7 @@ class Network:
             order, rate = random.permutation(len(texts)), RATE * (1 - epoch / epochs)
             for start in range(0, len(order), BATCH):
                 some = order[start:start + BATCH]
-                logits, state = self.forward([texts[k] for k in some])
+                logits, state = self.forward([excerpt(texts[k], random) for k in some])
                 error = ((1 / (1 + np.exp(-logits.clip(-50, 50))) - labels[some]) * weight[some] / len(some)).astype(np.float32)
                 step += 1
                 for k, g in self.gradients(state, error).items():
@@ -110,6 +111,14 @@ class Network:
                     self.parts[k] -= rate * (mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8) + DECAY * self.parts[k])
 
 
+def excerpt(text: bytes, random: np.random.Generator) -> bytes:
+    """Mostly the text itself, else a short part of it: labelled texts are seldom short, but others are."""
+    if random.random() > EXCERPTS:
+        return text
+    start, size = random.integers(0, len(text) + 1), random.integers(15, BLOCK)
+    return text[start:start + size] or text
+
+
 def pieces(text: bytes) -> bytes:
     """The text, or evenly spread parts of a long one, for fitting."""
     if len(text) <= PIECES * 2 * BLOCK:
