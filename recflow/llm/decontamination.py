@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recflow.llm.rows import text_key, without_rows
 from recflow.llm.wordhash import Block, blocks, phrases
 from recflow.sources.staging import materialize
 
@@ -200,6 +201,11 @@ def _search(texts: DataFrame, items: Items, min_similarity: float, schema: str)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The documents that repeat no benchmark item, with all their columns."""
-    found = materialize(find_benchmark_passages(docs, benchmark, min_similarity).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents that repeat no benchmark item, with all their columns.
+
+    Documents are told apart by id and text, so one that is clean stays even
+    if another has its id, and a contaminated one goes even without an id.
+    """
+    marked = docs.select(F.struct("doc_id", text_key()).alias("doc_id"), "text")
+    found = find_benchmark_passages(marked, benchmark, min_similarity).select("doc_id.*").distinct()
+    return without_rows(docs, materialize(found, "contaminated"))

@@ -99,7 +99,7 @@ def fit_language_model(docs: DataFrame, documents_per_language: int = DOCUMENTS_
     The features are the shares of a text's n-grams, weighted by their inverse
     document frequency over all rows.  Weights are fitted on a sample of
     ``documents_per_language`` documents of each language (chosen by a hash of
-    the text), one fifth of which only serves to set the temperature.
+    the text, copies once), one fifth of which only serves to set the temperature.
     """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -125,7 +125,7 @@ def fit_language_model(docs: DataFrame, documents_per_language: int = DOCUMENTS_
                     yield pa.RecordBatch.from_pydict({"lang": [lang], "features": [index.astype("<i4").tobytes()],
                                                       "shares": [values.astype("<f4").tobytes()]})
 
-    sample = known.filter(chance < share).select("lang", F.col("text").cast("binary").alias("text")) \
+    sample = known.filter(chance < share).select("lang", F.col("text").cast("binary").alias("text")).distinct() \
         .mapInArrow(count, "lang string, features binary, shares binary").toPandas()
     rows = [(index, np.frombuffer(b, "<f4") * idf[index], languages.index(lang)) for lang, a, b in
             sample.itertuples(index=False) if len(index := np.frombuffer(a, "<i4"))]

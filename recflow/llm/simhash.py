@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recflow.llm.components import connected_components
+from recflow.llm.rows import text_key, without_rows
 from recflow.sources.staging import materialize
 
 SHINGLE_WORDS = 3
@@ -81,35 +82,39 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for each row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id, fingerprint, component_id, text_key, chosen`` for each row of ``docs`` (``doc_id``, ``text``).
 
     ``component_id`` is the smallest ``doc_id`` that links reach.  Null, empty
     and blank texts have fingerprint 0 and form a group like any other.
     Repeated rows are returned as often as they come, and a null ``doc_id``
-    never names a group unless all ids in it are null.
+    never names a group unless all ids in it are null.  ``chosen`` marks the
+    one document that stands for its group: that with the smallest id and, if
+    this id has several texts, the smallest ``text_key``.
     """
-    marked = materialize(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")),
+    marked = materialize(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint"), text_key()),
                          "fingerprints")
-    distinct = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key"))
+    distinct = materialize(marked.groupBy("fingerprint").agg(first.alias("first")), "distinct_fingerprints")
     components = connected_components(near_links(distinct.select("fingerprint"), max_distance))
     linked = distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    renamed = linked.join(smallest, "component").select("fingerprint", "component_id")
+    smallest = linked.groupBy("component").agg(F.min("first").alias("first_of_all"))
+    renamed = linked.join(smallest, "component").select("fingerprint", "first_of_all")
     named = materialize(distinct.join(renamed, "fingerprint", "left")
-                        .select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")), "groups")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+                        .select("fingerprint", F.coalesce("first_of_all", "first").alias("first")), "groups")
+    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    return marked.join(named, "fingerprint") \
+        .select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "text_key", chosen.alias("chosen"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest ``doc_id``.
+    """One document of each group of near duplicates, as :func:`near_duplicate_groups` chooses it.
 
     All columns are kept.  Rows that repeat both ``doc_id`` and text count as
-    one document.  Rows whose ``doc_id`` is null can't be told apart from
-    others, so they stay, once for each text.
+    one document, of which any row stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    copies = materialize(groups.filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
-    text_key = "text key of near duplicates"
-    return docs.join(copies, "doc_id", "left_anti").withColumn(text_key, F.xxhash64("text")) \
-        .dropDuplicates(["doc_id", text_key]).select(*docs.columns)
+    copies = materialize(groups.filter(~F.col("chosen")).select("doc_id", "text_key").distinct(), "copies")
+    key = "text key of near duplicates"
+    return without_rows(docs, copies).withColumn(key, F.xxhash64("text")) \
+        .dropDuplicates(["doc_id", key]).select(*docs.columns)

@@ -77,3 +77,12 @@ def test_odd_documents_and_one_of_each_group(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([3, 8, 7, None], key=str)
     assert drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_an_id_with_several_texts_never_empties_a_group(spark):
+    pick = random.Random(2)
+    one, other = (" ".join(f"w{pick.randrange(500)}" for _ in range(300)) for _ in range(2))
+    rows = [(1, one), (5, one), (5, other), (6, other), (None, other), (None, None), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text or "") for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (5, other), (None, "")], key=str)

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer as Library
 
 from recflow.llm import queries
 from recflow.llm.bpe import Tokenizer, encode_texts, vocabulary_path
-from recflow.llm.decontamination import align, find_benchmark_passages
+from recflow.llm.decontamination import align, drop_contaminated, find_benchmark_passages
 from recflow.llm.isolation import judge_quality
 from recflow.llm.languages import fit_language_model, identify_language
 from recflow.llm.licenses import scan_licenses
@@ -93,6 +93,14 @@ def test_edited_benchmark_passages_are_found(spark):
     assert (exact.similarity, exact.first_word, exact.last_word) == (1.0, 300, 339)
 
 
+def test_clean_documents_stay_when_another_has_their_id(spark):
+    item = "the quick brown fox jumps over the lazy dog near the old mill"
+    rows = [(1, item, "a"), (1, "a clean text of its own", "b"), (None, f"see {item}", "c"), (None, None, "d"), (2, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_key string")   # a clashing column name
+    kept = drop_contaminated(docs, spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert kept.columns == docs.columns and sorted(r.text_key or "" for r in kept.collect()) == ["", "b", "d"]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(0, 3), min_size=1, max_size=8), st.lists(st.integers(0, 3), min_size=1, max_size=8))
 def test_alignment_equals_the_plain_recurrence(a, b):
