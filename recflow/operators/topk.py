@@ -49,7 +49,15 @@ def _top_k_rows(ids: np.ndarray, scores: np.ndarray, k: int):
     return np.take_along_axis(cols, order, axis=1)
 
 
-def _score_partition(item_ids_b, item_matrix_b, k: int, user_col: str):
+def _rounded_cosine(dots: np.ndarray, ids: np.ndarray, vectors: np.ndarray, item_ids: np.ndarray,
+                    matrix: np.ndarray) -> np.ndarray:
+    """Cosines rounded half up to six places, 0 for a zero vector and minus infinity for an item with itself."""
+    lengths = np.sqrt(np.outer((vectors ** 2).sum(1), (matrix ** 2).sum(1)))
+    cosines = np.divide(dots, lengths, out=np.zeros_like(dots), where=lengths > 0)
+    return np.where(ids[:, None] == item_ids, -np.inf, np.floor(cosines * 1e6 + 0.5) / 1e6)
+
+
+def _score_partition(item_ids_b, item_matrix_b, k: int, user_col: str, rescore=None):
     def run(batches):
         item_ids = item_ids_b.value
         matrix = item_matrix_b.value
@@ -63,6 +71,8 @@ def _score_partition(item_ids_b, item_matrix_b, k: int, user_col: str):
             for lo in range(0, len(users), step):
                 block = vectors[lo:lo + step]
                 scores = block @ matrix.T
+                if rescore:
+                    scores = rescore(scores, users[lo:lo + step], block, item_ids, matrix)
                 cols = _top_k_rows(item_ids, scores, k)
                 kk = cols.shape[1]
                 if kk == 0:
@@ -87,11 +97,12 @@ def _collect_items(items: DataFrame, item_col: str):
 
 def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, user_col: str = "user_id",
                  item_col: str = "movie_id",
-                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES, rescore=None) -> DataFrame:
     """``user_col, rank, item_col, score`` for the k best items of every user.
 
     Ranking is by score descending, then item id ascending; scores are the
-    dot products in double precision.  Users and items with null features
+    dot products in double precision, or what ``rescore`` makes of a block of
+    them (given the users' ids and vectors and the items').  Users and items with null features
     are skipped; items are deduplicated by id upstream.
     """
     spark = users.sparkSession
@@ -115,7 +126,7 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, user_col: str = "us
             continue
         ids_b = spark.sparkContext.broadcast(ids)
         matrix_b = spark.sparkContext.broadcast(matrix)
-        scored = users.mapInPandas(_score_partition(ids_b, matrix_b, k, user_col), schema)
+        scored = users.mapInPandas(_score_partition(ids_b, matrix_b, k, user_col, rescore), schema)
         if n_chunks > 1:  # finish this chunk before the next one is collected
             scored = materialize(scored, "item_chunk")
             ids_b.destroy()
@@ -132,3 +143,14 @@ def top_k_by_dot(users: DataFrame, items: DataFrame, k: int, user_col: str = "us
                   .filter(F.col("rank") <= k))
     return result.select(user_col, F.col("rank").cast("int").alias("rank"),
                          F.col("item").alias(item_col), "score")
+
+
+def top_k_similar(items: DataFrame, k: int, item_col: str, similar_col: str,
+                  max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """``item_col, rank, similar_col, score``: for every item the k others with the greatest cosine.
+
+    Cosines are rounded to six places before they are ranked; ties go to the lower id.
+    """
+    others = items.select(F.col(item_col).alias(similar_col), "features")
+    return top_k_by_dot(items, others, k, item_col, similar_col, max_broadcast_bytes, _rounded_cosine) \
+        .filter(F.col("score") > float("-inf"))

@@ -46,6 +46,10 @@ class Layout:
     def profiles(self) -> str:
         return f"{self.root}/views/profiles"
 
+    @property
+    def models(self) -> str:
+        return f"{self.root}/model"
+
     @property
     def training_runs(self) -> str:
         return f"{self.root}/model/runs"

@@ -124,7 +124,7 @@ def als_fit(spark: SparkSession, data_dir: str, layout: Layout | None = None) ->
     layout = layout or fresh_layout(spark, "model")
     split = materialize(holdout_split(spark, data_dir), "split")
     model = fit_als(train_rows(split))
-    model.write().save(f"{layout.root}/model/als-{uuid.uuid4().hex}")
+    model.write().save(f"{layout.models}/als-{uuid.uuid4().hex}")
     return model_factors(model)
 
 
