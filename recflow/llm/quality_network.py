@@ -46,6 +46,7 @@ class Network:
         seen = p["bytes"][data].reshape(-1, STRIDE * EMBEDDING)
         found = seen @ p["first"]
         found[:-1] += seen[1:] @ p["second"]
+        found[np.cumsum(counts) * PLACES - 1] = -np.inf   # padding, and the start of the next text
         found = found.reshape(-1, PLACES, FILTERS)
         pooled = np.maximum(found.max(1) + p["filter_bias"], 0)
         starts = np.append(0, np.cumsum(counts)[:-1])

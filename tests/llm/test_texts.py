@@ -20,7 +20,7 @@ from recflow.llm.decontamination import align, drop_contaminated, find_benchmark
 from recflow.llm.isolation import judge_quality
 from recflow.llm.languages import fit_language_model, identify_language
 from recflow.llm.licenses import scan_licenses
-from recflow.llm.quality_network import fit_quality_network, quality_score
+from recflow.llm.quality_network import Network, fit_quality_network, quality_score
 from recflow.llm.sharding import assign_shards
 from recflow.llm.text_statistics import COUNTS, count_block
 from recflow.llm.wordhash import Block
@@ -142,6 +142,13 @@ def test_models_predict_held_out_documents(spark, mid_dir):
     assert scored.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+def test_a_quality_score_does_not_depend_on_the_other_texts():
+    random_bytes = np.random.default_rng(1).integers(32, 120, 1000, np.uint8).tobytes()
+    texts = [random_bytes[:size] for size in (5, 247, 248, 252, 256, 600, 0, 30, 1000)]
+    network = Network()
+    assert np.allclose(network.scores(texts), [network.scores([text])[0] for text in texts], atol=1e-6)
+
+
 def test_models_without_examples_and_odd_texts(spark):
     rows = spark.createDataFrame([(1, None, None), (2, "", "en"), (3, "123 !?", None), (None, "some words", "en"), (5, "a" * 300_000, "fr")],
                                  "doc_id long, text string, lang string")
