@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STRIDE = 4                      # a filter sees two strides of bytes and moves by one
+STRIDE = 8                      # a filter sees two strides of bytes and moves by one
 BLOCK = 256                     # two neighbouring blocks make a chunk, so chunks overlap by half
 PLACES = BLOCK // STRIDE
-EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
+EMBEDDING, FILTERS, HIDDEN = 8, 48, 16
 # The network is fitted on about this many documents of each label.  Of long ones it learns from this many
 # pieces, spread evenly; predictions always cover the whole text.
-DOCUMENTS_PER_LABEL, PIECES = 800, 8
-EPOCHS, BATCH, RATE, DECAY = 8, 16, 0.008, 1e-4
+DOCUMENTS_PER_LABEL, PIECES = 1600, 8
+EPOCHS, BATCH, RATE, DECAY = 20, 32, 0.01, 1e-4
 EXCERPTS = 0.3                  # share of the texts of which an epoch sees only a short part
 SCORED_BYTES = 1 << 18          # texts that are scored at once
 
