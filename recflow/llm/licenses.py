@@ -11,116 +11,128 @@ from pyspark.sql import functions as F
 #: Phrases that always give their label, where their words stand consecutively.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Label; what the name looks like in a text; a word that every such name has; SPDX identifier; web address.
+# Label; a word that every form of the name has, with what the name looks like; SPDX identifier; web address.
 # All are matched in lower-case text.  ``V`` stands for the text between a name and its version number.
 V = r"(?:,? (?:version |v\.? ?)?|-)"
 LICENSES = [
-    ("0bsd", r"(?:zero-clause bsd|bsd zero clause|0bsd)(?: license)?", "bsd", "0bsd", "opensource.org/licenses/0bsd"),
-    ("afl-3.0", rf"academic free license{V}3\.0", "academic", "afl-3.0", "opensource.org/licenses/afl-3.0"),
-    ("agpl-3.0", rf"(?:gnu )?affero general public license{V}3(?:\.0)?|agpl ?v?-?3(?:\.0)?", "a", "agpl-3.0", "gnu.org/licenses/agpl"),
-    ("apache-1.1", rf"apache (?:software )?license{V}1\.1", "apache", "apache-1.1", "apache.org/licenses/license-1.1"),
-    ("apache-2.0", rf"apache (?:software )?license{V}2(?:\.0)?|apache[ -]2(?:\.0)?(?: license)?", "apache", "apache-2.0", "apache.org/licenses/license-2.0"),
-    ("artistic-2.0", r"artistic license,? ?(?:version )?2\.0", "artistic", "artistic-2.0", "opensource.org/licenses/artistic-2.0"),
-    ("blueoak-1.0.0", r"blue oak model license(?: 1\.0\.0)?", "blue oak", "blueoak-1.0.0", "blueoakcouncil.org/license/1.0.0"),
-    ("bsd-2-clause", r"(?:simplified|freebsd|2-clause|two-clause) bsd license|bsd[ -]2[ -]clause(?: license)?", "bsd", "bsd-2-clause", "opensource.org/licenses/bsd-2-clause"),
-    ("bsd-3-clause", r"(?:new|modified|revised|3-clause|three-clause) bsd license|bsd[ -]3[ -]clause(?: license)?", "bsd", "bsd-3-clause", "opensource.org/licenses/bsd-3-clause"),
-    ("bsd-4-clause", r"(?:original|4-clause|four-clause) bsd license|bsd[ -]4[ -]clause(?: license)?", "bsd", "bsd-4-clause", "spdx.org/licenses/bsd-4-clause"),
-    ("bsl-1.0", r"boost software license(?:,? (?:version )?1\.0)?", "boost", "bsl-1.0", "boost.org/license_1_0"),
-    ("busl-1.1", r"business source license(?:,? (?:version )?1\.1)?", "business source", "busl-1.1", "mariadb.com/bsl11"),
-    ("cc-by-3.0", r"(?:cc[ -]by|creative commons attribution)[ -]3\.0", "c", "cc-by-3.0", "creativecommons.org/licenses/by/3.0"),
-    ("cc-by-4.0", r"(?:cc[ -]by|creative commons attribution)[ -]4\.0", "c", "cc-by-4.0", "creativecommons.org/licenses/by/4.0"),
-    ("cc-by-nc-4.0", r"(?:cc[ -]by-nc|creative commons attribution-noncommercial)[ -]4\.0", "nc", "cc-by-nc-4.0", "creativecommons.org/licenses/by-nc/4.0"),
-    ("cc-by-nc-nd-4.0", r"(?:cc[ -]by-nc-nd|creative commons attribution-noncommercial-noderivatives)[ -]4\.0", "nc", "cc-by-nc-nd-4.0", "creativecommons.org/licenses/by-nc-nd/4.0"),
-    ("cc-by-nc-sa-4.0", r"(?:cc[ -]by-nc-sa|creative commons attribution-noncommercial-sharealike)[ -]4\.0", "nc", "cc-by-nc-sa-4.0", "creativecommons.org/licenses/by-nc-sa/4.0"),
-    ("cc-by-nd-4.0", r"(?:cc[ -]by-nd|creative commons attribution-noderivatives)[ -]4\.0", "n", "cc-by-nd-4.0", "creativecommons.org/licenses/by-nd/4.0"),
-    ("cc-by-sa-3.0", r"(?:cc[ -]by-sa|creative commons attribution-sharealike)[ -]3\.0", "s", "cc-by-sa-3.0", "creativecommons.org/licenses/by-sa/3.0"),
-    ("cc-by-sa-4.0", r"(?:cc[ -]by-sa|creative commons attribution-sharealike)[ -]4\.0", "s", "cc-by-sa-4.0", "creativecommons.org/licenses/by-sa/4.0"),
-    ("cc0-1.0", r"cc0(?:[ -]1\.0)?|creative commons zero", "c", "cc0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
-    ("cddl-1.0", rf"common development and distribution license(?:{V}1\.0)?", "distribution license", "cddl-1.0", "opensource.org/licenses/cddl-1.0"),
-    ("cpl-1.0", r"common public license(?:,? (?:version )?1\.0)?", "common public", "cpl-1.0", "opensource.org/licenses/cpl1.0"),
-    ("ecl-2.0", r"educational community license(?:,? (?:version )?2\.0)?", "educational", "ecl-2.0", "opensource.org/licenses/ecl-2.0"),
-    ("epl-1.0", rf"eclipse public license{V}1\.0", "eclipse", "epl-1.0", "eclipse.org/legal/epl-v10"),
-    ("epl-2.0", rf"eclipse public license{V}2\.0", "eclipse", "epl-2.0", "eclipse.org/legal/epl-2.0"),
-    ("eupl-1.2", r"european union public licen[cs]e(?:,? (?:version |v\. ?)?1\.2)?", "european union", "eupl-1.2", "joinup.ec.europa.eu/software/page/eupl"),
-    ("gfdl-1.3", rf"(?:gnu )?free documentation license(?:{V}1\.3)?", "documentation", "gfdl-1.3", "gnu.org/licenses/fdl"),
-    ("gpl-2.0", rf"(?:gnu )?general public license{V}2(?:\.0)?|(?:gnu )?gpl ?v?-?2(?:\.0)?", "g", "gpl-2.0", "gnu.org/licenses/old-licenses/gpl-2.0"),
-    ("gpl-3.0", rf"(?:gnu )?general public license{V}3(?:\.0)?|(?:gnu )?gpl ?v?-?3(?:\.0)?", "g", "gpl-3.0", "gnu.org/licenses/gpl"),
-    ("isc", r"isc license", "isc", "isc", "opensource.org/licenses/isc"),
-    ("lgpl-2.1", rf"(?:gnu )?lesser general public license{V}2\.1|lgpl ?v?-?2\.1", "l", "lgpl-2.1", "gnu.org/licenses/old-licenses/lgpl-2.1"),
-    ("lgpl-3.0", rf"(?:gnu )?lesser general public license{V}3(?:\.0)?|lgpl ?v?-?3(?:\.0)?", "l", "lgpl-3.0", "gnu.org/licenses/lgpl"),
-    ("mit", r"(?:mit|expat)(?:/x11)? license", "license", "mit", "opensource.org/licenses/mit"),
-    ("mpl-1.1", rf"mozilla public license{V}1\.1", "mozilla", "mpl-1.1", "mozilla.org/mpl/1.1"),
-    ("mpl-2.0", rf"mozilla public license{V}2\.0|mpl[ -]2\.0", "m", "mpl-2.0", "mozilla.org/mpl/2.0"),
-    ("ms-pl", r"microsoft public license", "microsoft", "ms-pl", "opensource.org/licenses/ms-pl"),
-    ("odbl-1.0", r"open (?:data commons open )?database license(?:,? ?v?1\.0)?", "database", "odbl-1.0", "opendatacommons.org/licenses/odbl"),
-    ("ofl-1.1", r"(?:sil )?open font license(?:,? (?:version )?1\.1)?", "font", "ofl-1.1", "scripts.sil.org/ofl"),
-    ("osl-3.0", rf"open software license{V}3\.0", "open software", "osl-3.0", "opensource.org/licenses/osl-3.0"),
-    ("postgresql", r"postgresql licen[cs]e", "postgresql", "postgresql", "opensource.org/licenses/postgresql"),
-    ("psf-2.0", r"(?:python software foundation|psf) license(?:,? (?:version )?2)?", "license", "psf-2.0", "docs.python.org/3/license"),
-    ("unlicense", r"the unlicense|unlicense\.org", "unlicense", "unlicense", "unlicense.org"),
-    ("upl-1.0", r"universal permissive license(?:,? ?v?1\.0)?", "permissive", "upl-1.0", "opensource.org/licenses/upl"),
-    ("wtfpl", r"do what the f\w+ you want to public license|wtfpl", "w", "wtfpl", "wtfpl.net"),
-    ("zlib", r"zlib(?:/libpng)? license", "zlib", "zlib", "opensource.org/licenses/zlib"),
-    ("zpl-2.1", r"zope public license(?:,? (?:version )?2\.1)?", "zope", "zpl-2.1", "opensource.org/licenses/zpl-2.1"),
+    ("0bsd", {"bsd": r"(?:zero-clause bsd|bsd zero clause|0bsd)(?: license)?"}, "0bsd", "opensource.org/licenses/0bsd"),
+    ("afl-3.0", {"academic free license": rf"academic free license{V}3\.0"}, "afl-3.0", "opensource.org/licenses/afl-3.0"),
+    ("agpl-3.0", {"affero general public license": rf"(?:gnu )?affero general public license{V}3(?:\.0)?", "agpl": r"(?:gnu )?agpl ?v?-?3(?:\.0)?"}, "agpl-3.0", "gnu.org/licenses/agpl"),
+    ("apache-1.1", {"apache": rf"apache (?:software )?license{V}1\.1"}, "apache-1.1", "apache.org/licenses/license-1.1"),
+    ("apache-2.0", {"apache": rf"apache (?:software )?license{V}2(?:\.0)?|apache[ -]2(?:\.0)?(?: license)?"}, "apache-2.0", "apache.org/licenses/license-2.0"),
+    ("artistic-2.0", {"artistic license": r"artistic license,? ?(?:version )?2\.0"}, "artistic-2.0", "opensource.org/licenses/artistic-2.0"),
+    ("blueoak-1.0.0", {"blue oak model license": r"blue oak model license(?: 1\.0\.0)?"}, "blueoak-1.0.0", "blueoakcouncil.org/license/1.0.0"),
+    ("bsd-2-clause", {"bsd": r"(?:simplified|freebsd|2-clause|two-clause) bsd license|bsd[ -]2[ -]clause(?: license)?"}, "bsd-2-clause", "opensource.org/licenses/bsd-2-clause"),
+    ("bsd-3-clause", {"bsd": r"(?:new|modified|revised|3-clause|three-clause) bsd license|bsd[ -]3[ -]clause(?: license)?"}, "bsd-3-clause", "opensource.org/licenses/bsd-3-clause"),
+    ("bsd-4-clause", {"bsd": r"(?:original|4-clause|four-clause) bsd license|bsd[ -]4[ -]clause(?: license)?"}, "bsd-4-clause", "spdx.org/licenses/bsd-4-clause"),
+    ("bsl-1.0", {"boost software license": r"boost software license(?:,? (?:version )?1\.0)?"}, "bsl-1.0", "boost.org/license_1_0"),
+    ("busl-1.1", {"business source license": r"business source license(?:,? (?:version )?1\.1)?"}, "busl-1.1", "mariadb.com/bsl11"),
+    ("cc-by-3.0", {"cc by": r"cc by[ -]3\.0", "cc-by": r"cc-by[ -]3\.0", "creative commons": r"creative commons attribution[ -]3\.0"}, "cc-by-3.0", "creativecommons.org/licenses/by/3.0"),
+    ("cc-by-4.0", {"cc by": r"cc by[ -]4\.0", "cc-by": r"cc-by[ -]4\.0", "creative commons": r"creative commons attribution[ -]4\.0"}, "cc-by-4.0", "creativecommons.org/licenses/by/4.0"),
+    ("cc-by-nc-4.0", {"cc by": r"cc by-nc[ -]4\.0", "cc-by": r"cc-by-nc[ -]4\.0", "creative commons": r"creative commons attribution-noncommercial[ -]4\.0"}, "cc-by-nc-4.0", "creativecommons.org/licenses/by-nc/4.0"),
+    ("cc-by-nc-nd-4.0", {"cc by": r"cc by-nc-nd[ -]4\.0", "cc-by": r"cc-by-nc-nd[ -]4\.0", "creative commons": r"creative commons attribution-noncommercial-noderivatives[ -]4\.0"}, "cc-by-nc-nd-4.0", "creativecommons.org/licenses/by-nc-nd/4.0"),
+    ("cc-by-nc-sa-4.0", {"cc by": r"cc by-nc-sa[ -]4\.0", "cc-by": r"cc-by-nc-sa[ -]4\.0", "creative commons": r"creative commons attribution-noncommercial-sharealike[ -]4\.0"}, "cc-by-nc-sa-4.0", "creativecommons.org/licenses/by-nc-sa/4.0"),
+    ("cc-by-nd-4.0", {"cc by": r"cc by-nd[ -]4\.0", "cc-by": r"cc-by-nd[ -]4\.0", "creative commons": r"creative commons attribution-noderivatives[ -]4\.0"}, "cc-by-nd-4.0", "creativecommons.org/licenses/by-nd/4.0"),
+    ("cc-by-sa-3.0", {"cc by": r"cc by-sa[ -]3\.0", "cc-by": r"cc-by-sa[ -]3\.0", "creative commons": r"creative commons attribution-sharealike[ -]3\.0"}, "cc-by-sa-3.0", "creativecommons.org/licenses/by-sa/3.0"),
+    ("cc-by-sa-4.0", {"cc by": r"cc by-sa[ -]4\.0", "cc-by": r"cc-by-sa[ -]4\.0", "creative commons": r"creative commons attribution-sharealike[ -]4\.0"}, "cc-by-sa-4.0", "creativecommons.org/licenses/by-sa/4.0"),
+    ("cc0-1.0", {"cc0": r"cc0(?:[ -]1\.0)?", "creative commons": r"creative commons zero"}, "cc0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("cddl-1.0", {"distribution license": rf"common development and distribution license(?:{V}1\.0)?"}, "cddl-1.0", "opensource.org/licenses/cddl-1.0"),
+    ("cpl-1.0", {"common public license": r"common public license(?:,? (?:version )?1\.0)?"}, "cpl-1.0", "opensource.org/licenses/cpl1.0"),
+    ("ecl-2.0", {"educational community license": r"educational community license(?:,? (?:version )?2\.0)?"}, "ecl-2.0", "opensource.org/licenses/ecl-2.0"),
+    ("epl-1.0", {"eclipse public license": rf"eclipse public license{V}1\.0"}, "epl-1.0", "eclipse.org/legal/epl-v10"),
+    ("epl-2.0", {"eclipse public license": rf"eclipse public license{V}2\.0"}, "epl-2.0", "eclipse.org/legal/epl-2.0"),
+    ("eupl-1.2", {"european union public licen": r"european union public licen[cs]e(?:,? (?:version |v\. ?)?1\.2)?"}, "eupl-1.2", "joinup.ec.europa.eu/software/page/eupl"),
+    ("gfdl-1.3", {"documentation license": rf"(?:gnu )?free documentation license(?:{V}1\.3)?"}, "gfdl-1.3", "gnu.org/licenses/fdl"),
+    ("gpl-2.0", {"general public license": rf"(?:gnu )?general public license{V}2(?:\.0)?", "gpl": r"(?:gnu )?gpl ?v?-?2(?:\.0)?"}, "gpl-2.0", "gnu.org/licenses/old-licenses/gpl-2.0"),
+    ("gpl-3.0", {"general public license": rf"(?:gnu )?general public license{V}3(?:\.0)?", "gpl": r"(?:gnu )?gpl ?v?-?3(?:\.0)?"}, "gpl-3.0", "gnu.org/licenses/gpl"),
+    ("isc", {"isc license": r"isc license"}, "isc", "opensource.org/licenses/isc"),
+    ("lgpl-2.1", {"lesser general public license": rf"(?:gnu )?lesser general public license{V}2\.1", "lgpl": r"(?:gnu )?lgpl ?v?-?2\.1"}, "lgpl-2.1", "gnu.org/licenses/old-licenses/lgpl-2.1"),
+    ("lgpl-3.0", {"lesser general public license": rf"(?:gnu )?lesser general public license{V}3(?:\.0)?", "lgpl": r"(?:gnu )?lgpl ?v?-?3(?:\.0)?"}, "lgpl-3.0", "gnu.org/licenses/lgpl"),
+    ("mit", {"license": r"(?:mit|expat)(?:/x11)? license"}, "mit", "opensource.org/licenses/mit"),
+    ("mpl-1.1", {"mozilla public license": rf"mozilla public license{V}1\.1"}, "mpl-1.1", "mozilla.org/mpl/1.1"),
+    ("mpl-2.0", {"mozilla public license": rf"mozilla public license{V}2\.0", "mpl 2": r"mpl 2\.0", "mpl-2": r"mpl-2\.0"}, "mpl-2.0", "mozilla.org/mpl/2.0"),
+    ("ms-pl", {"microsoft public license": r"microsoft public license"}, "ms-pl", "opensource.org/licenses/ms-pl"),
+    ("odbl-1.0", {"database license": r"open (?:data commons open )?database license(?:,? ?v?1\.0)?"}, "odbl-1.0", "opendatacommons.org/licenses/odbl"),
+    ("ofl-1.1", {"open font license": r"(?:sil )?open font license(?:,? (?:version )?1\.1)?"}, "ofl-1.1", "scripts.sil.org/ofl"),
+    ("osl-3.0", {"open software license": rf"open software license{V}3\.0"}, "osl-3.0", "opensource.org/licenses/osl-3.0"),
+    ("postgresql", {"postgresql licen": r"postgresql licen[cs]e"}, "postgresql", "opensource.org/licenses/postgresql"),
+    ("psf-2.0", {"license": r"(?:python software foundation|psf) license(?:,? (?:version )?2)?"}, "psf-2.0", "docs.python.org/3/license"),
+    ("unlicense", {"unlicense": r"the unlicense|unlicense\.org"}, "unlicense", "unlicense.org"),
+    ("upl-1.0", {"universal permissive license": r"universal permissive license(?:,? ?v?1\.0)?"}, "upl-1.0", "opensource.org/licenses/upl"),
+    ("wtfpl", {"you want to public license": r"do what the f\w{1,9} you want to public license", "wtfpl": r"wtfpl"}, "wtfpl", "wtfpl.net"),
+    ("zlib", {"zlib": r"zlib(?:/libpng)? license"}, "zlib", "opensource.org/licenses/zlib"),
+    ("zpl-2.1", {"zope public license": r"zope public license(?:,? (?:version )?2\.1)?"}, "zpl-2.1", "opensource.org/licenses/zpl-2.1"),
 ]
 
-# Statements that name no license: label, pattern, keyword.
+# Statements that name no license: label, pattern, keywords.
 STATEMENTS = [
-    ("all-rights-reserved", r"all rights (?:are )?reserved", "reserved"),
-    ("public-domain", r"(?:released|dedicated|placed) (?:in)?to the public domain|(?:is|are) in the public domain", "public domain"),
-    ("proprietary", r"proprietary and confidential|(?:may not|must not) be (?:copied|reproduced|redistributed) without", "without"),
-    ("proprietary", r"confidential and proprietary", "confidential"),
-    ("copyright", r"copyright (?:\(c\)|©)? ?(?:19|20)\d\d", "copyright"),
-    ("copyright", r"(?:\(c\)|©) ?(?:19|20)\d\d", "20"),
+    ("all-rights-reserved", r"all rights (?:are )?reserved", ["reserved", "all rights"]),
+    ("public-domain", r"(?:released|dedicated|placed) (?:in)?to the public domain|(?:is|are) in the public domain", ["public domain"]),
+    ("proprietary", r"proprietary and confidential", ["proprietary"]),
+    ("proprietary", r"(?:may not|must not) be (?:copied|reproduced|redistributed) without", ["not be ", "without"]),
+    ("proprietary", r"confidential and proprietary", ["proprietary"]),
+    ("copyright", r"copyright (?:\(c\)|©)? ?(?:19|20)\d\d", ["copyright"]),
+    ("copyright", r"\(c\) ?(?:19|20)\d\d", ["(c)"]),
+    ("copyright", r"© ?(?:19|20)\d\d", ["©"]),
 ]
 
-# Only lines with one of these are looked at; every rule needs one of them in its line.
-ANCHORS = ["licen", "copyright", "reserved", "public domain", "proprietary", "without", "under", "(c)", "©", "http"]
-
 
 class Rule(NamedTuple):
-    """``keyword`` is looked for before ``pattern``; a smaller ``priority`` wins."""
+    """``pattern`` is tried only where all ``keywords`` stand, so each of its matches must have them; a smaller ``priority`` wins."""
     label: str
     pattern: str
-    keyword: str
+    keywords: list[str]
     priority: int
     score: float
 
 
 def signature_rules() -> list[Rule]:
     """Five ways to state each license, in the order of how much they prove, then the other statements."""
-    grant = r"(?:licensed|released|distributed|published|available|provided|covered)(?: \w+)? (?:under|by)" \
+    grant = r"(?:licensed|released|distributed|published|available|provided|covered)(?: \w{1,20})? (?:under|by)" \
             r"(?: the)?(?: terms of)?(?: the)? "
+    after = r"(?![\w-]|\.\d)"
     rules = []
-    for label, name, keyword, spdx, address in LICENSES:
-        spdx = spdx.replace(".", r"\.")
-        after = r"(?![\w-]|\.\d)"
+    for label, names, spdx, address in LICENSES:
+        identifier = spdx.replace(".", r"\.")
         rules += [
-            Rule(label, rf"spdx-license-identifier:\s*{spdx}(?:-only|-or-later)?{after}", "spdx-", 1, 1.0),
-            Rule(label, rf"{grant}(?:{name}){after}", keyword, 2, 0.95),
-            Rule(label, rf"https?://(?:www\.)?{address.replace('.', r'\.')}", address.split("/")[0], 3, 0.9),
-            Rule(label, rf"\blicen[cs]e ?[:=] ?[\"']?{spdx}{after}", "licen", 4, 0.85),
-            Rule(label, rf"\b(?:{name}){after}", keyword, 5, 0.8),
+            Rule(label, rf"spdx-license-identifier:\s*{identifier}(?:-only|-or-later)?{after}", ["spdx-license-identifier", spdx], 1, 1.0),
+            Rule(label, rf"https?://(?:www\.)?{address.replace('.', r'\.')}", [address], 3, 0.9),
+            Rule(label, rf"\blicen[cs]e ?[:=] ?[\"']?{identifier}{after}", ["licen", spdx], 4, 0.85),
         ]
-    return rules + [Rule(label, pattern, keyword, 6, 0.6) for label, pattern, keyword in STATEMENTS]
+        for keyword, name in names.items():
+            rules += [Rule(label, rf"{grant}(?:{name}){after}", [keyword], 2, 0.95), Rule(label, rf"\b(?:{name}){after}", [keyword], 5, 0.8)]
+    return rules + [Rule(label, pattern, keywords, 6, 0.6) for label, pattern, keywords in STATEMENTS]
+
+
+def anchors(rules: list[Rule]) -> list[str]:
+    """The fewest strings of which every match of a rule has one: the rules' first keywords without those that contain another."""
+    first = {rule.keywords[0] for rule in rules}
+    return sorted(k for k in first if not any(other in k for other in first - {k}))
 
 
-RULE_TYPE = "array<struct<label: string, pattern: string, keyword: string, priority: int, score: double>>"
+# Rules by their first keyword.
+RULE_TYPE = "array<struct<keyword: string, rules: array<struct<label: string, pattern: string, keywords: array<string>, " \
+            "priority: int, score: double>>>>"
 
 
 def find_licenses(text: Column, rules: list[Rule] | None = None) -> Column:
     """Detections in a lower-case text: ``array<struct<line, start, stop, label, priority, score>>``.
 
-    Lines without an anchor word are skipped, and a line that comes again
-    counts once.  A rule's pattern is tried only where its keyword stands.
+    Lines without a keyword of any rule are skipped, and a line that comes
+    again counts once.  A rule's pattern is tried only where its keywords stand.
     If one match lies within another, that of the smaller priority stays,
     of equal ones the longer.  ``start`` and ``stop`` count the line's characters.
     """
-    known = F.from_json(F.lit(json.dumps([r._asdict() for r in rules or signature_rules()])), RULE_TYPE)
+    rules = signature_rules() if rules is None else rules
+    groups: dict[str, list[dict]] = {}
+    for rule in rules:
+        groups.setdefault(rule.keywords[0], []).append(rule._asdict())
+    known = F.from_json(F.lit(json.dumps([{"keyword": k, "rules": some} for k, some in groups.items()])), RULE_TYPE)
+    needed = anchors(rules)
 
     def anchored(line: Column) -> Column:
         found = F.lit(False)
-        for anchor in ANCHORS:
+        for anchor in needed:
             found = found | F.contains(line, F.lit(anchor))
         return found
 
@@ -143,7 +155,8 @@ def find_licenses(text: Column, rules: list[Rule] | None = None) -> Column:
         return nested & ((b["priority"] < a["priority"]) | ((b["priority"] == a["priority"]) & longer))
 
     def of_line(line: Column) -> Column:
-        tried = F.filter(known, lambda rule: F.contains(line, rule["keyword"]))
+        near = F.flatten(F.filter(known, lambda group: F.contains(line, group["keyword"]))["rules"])
+        tried = F.filter(near, lambda rule: F.forall(rule["keywords"], lambda keyword: F.contains(line, keyword)))
         return F.flatten(F.transform(tried, lambda rule: spans(line, rule)))
 
     def settled(found: Column) -> Column:

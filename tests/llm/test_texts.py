@@ -19,7 +19,7 @@ from recflow.llm.bpe import Tokenizer, encode_texts, vocabulary_path
 from recflow.llm.decontamination import align, drop_contaminated, find_benchmark_passages
 from recflow.llm.isolation import judge_quality
 from recflow.llm.languages import fit_language_model, identify_language
-from recflow.llm.licenses import scan_licenses
+from recflow.llm.licenses import anchors, scan_licenses, signature_rules
 from recflow.llm.quality_network import Network, fit_quality_network, quality_score
 from recflow.llm.sharding import assign_shards
 from recflow.llm.text_statistics import COUNTS, count_block
@@ -134,6 +134,26 @@ def test_licenses_and_their_overlaps(spark):
     assert spans == [("spdx-license-identifier: apache-2.0", "apache-2.0"), ("licensed under the mit license", "mit")]
 
 
+def license_labels(spark, texts: list[str]) -> list[str]:
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), TEXT)).collect()
+    return [r.labels for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_bare_license_names_are_found(spark):
+    texts = {"This program is free software, GPL v3": "gpl-3.0", "Photo: Jane Doe, CC BY 4.0": "cc-by-4.0", "CC0": "cc0-1.0",
+             "Apache-2.0": "apache-2.0", "BSD-3-Clause": "bsd-3-clause", "MPL 2.0": "mpl-2.0", "WTFPL": "wtfpl"}
+    assert license_labels(spark, list(texts)) == list(texts.values())
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.data())
+def test_a_match_of_a_license_rule_has_its_keywords(data):
+    rules = signature_rules()
+    rule = data.draw(st.sampled_from(rules))
+    match = data.draw(st.from_regex(re.compile(rule.pattern, re.ASCII), fullmatch=True))
+    assert all(keyword in match for keyword in rule.keywords) and any(anchor in match for anchor in anchors(rules))
+
+
 def test_models_predict_held_out_documents(spark, mid_dir):
     docs, labels = (spark.read.parquet(f"{mid_dir}/{name}.parquet") for name in ("documents", "labels"))
     found = queries.document_languages(spark, mid_dir).filter("held_out").join(docs, "doc_id").filter(F.col("lang_pred") != "und")
