@@ -76,6 +76,11 @@ STATEMENTS = [
     ("copyright", r"© ?(?:19|20)\d\d", ["©"]),
 ]
 
+# Rules see a window of this many characters, and as many as MARGIN on either side of it.  No match is longer than MARGIN.
+WINDOW, MARGIN = 2000, 1000
+# Line breaks with the marks that start a comment's next line, and white space that isn't a single blank.
+FOLDED = r"\h*[\n\x0B\f\r\x{85}\x{2028}\x{2029}][\s\h*#/;%>|!-]*|\h{2,}|[\h&&[^ ]]"
+
 
 class Rule(NamedTuple):
     """``pattern`` is tried only where all ``keywords`` stand, so each of its matches must have them; a smaller ``priority`` wins."""
@@ -95,7 +100,7 @@ def signature_rules() -> list[Rule]:
     for label, names, spdx, address in LICENSES:
         identifier = spdx.replace(".", r"\.")
         rules += [
-            Rule(label, rf"spdx-license-identifier:\s*{identifier}(?:-only|-or-later)?{after}", ["spdx-license-identifier", spdx], 1, 1.0),
+            Rule(label, rf"spdx-license-identifier: ?{identifier}(?:-only|-or-later)?{after}", ["spdx-license-identifier", spdx], 1, 1.0),
             Rule(label, rf"https?://(?:www\.)?{address.replace('.', r'\.')}", [address], 3, 0.9),
             Rule(label, rf"\blicen[cs]e ?[:=] ?[\"']?{identifier}{after}", ["licen", spdx], 4, 0.85),
         ]
@@ -116,12 +121,14 @@ RULE_TYPE = "array<struct<keyword: string, rules: array<struct<label: string, pa
 
 
 def find_licenses(text: Column, rules: list[Rule] | None = None) -> Column:
-    """Detections in a lower-case text: ``array<struct<line, start, stop, label, priority, score>>``.
-
-    Lines without a keyword of any rule are skipped, and a line that comes
-    again counts once.  A rule's pattern is tried only where its keywords stand.
-    If one match lies within another, that of the smaller priority stays,
-    of equal ones the longer.  ``start`` and ``stop`` count the line's characters.
+    """Detections in a lower-case text whose white space is folded: ``array<struct<line, start, stop, label, priority, score>>``.
+
+    The text is searched in overlapping windows, so that a long one takes
+    time in proportion to its length.  Windows without a keyword of any rule
+    are skipped, and a rule's pattern is tried only where its keywords stand.
+    If one match lies within another, that of the smaller priority stays, of
+    equal ones the longer.  ``line`` is the window, and ``start`` and ``stop``
+    count its characters.
     """
     rules = signature_rules() if rules is None else rules
     groups: dict[str, list[dict]] = {}
@@ -162,9 +169,14 @@ def find_licenses(text: Column, rules: list[Rule] | None = None) -> Column:
     def settled(found: Column) -> Column:
         return F.filter(found, lambda a: ~F.exists(found, lambda b: beaten(a, b)))
 
-    lines = F.array_distinct(F.filter(F.split(text, "\n"), anchored))
-    each = F.transform(F.transform(lines, of_line), settled)
-    return F.when(anchored(text), F.flatten(each)).otherwise(F.from_json(F.lit("[]"), DETECTIONS))
+    def of_window(window: Column, k: Column) -> Column:
+        # A match belongs to the window that it starts in; the margins only show what surrounds it.
+        here = lambda a: ((k == 0) | (a["start"] >= MARGIN)) & (a["start"] < WINDOW + MARGIN)
+        return F.when(anchored(window), F.filter(settled(of_line(window)), here)).otherwise(none)
+
+    none = F.from_json(F.lit("[]"), DETECTIONS)
+    windows = F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{1,{WINDOW + 2 * MARGIN}}})).{{1,{WINDOW}}}"), F.lit(1))
+    return F.when(anchored(text), F.flatten(F.transform(windows, of_window))).otherwise(none)
 
 
 DETECTIONS = "array<struct<line: string, start: int, stop: int, label: string, priority: int, score: double>>"
@@ -204,9 +216,9 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame
         .otherwise(F.from_json(F.lit("[]"), "array<struct<at: long, label: string>>"))
     join = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     return docs.select("doc_id", text.alias("lower_text")) \
-        .select("doc_id", "lower_text", spaced.alias("spaced")) \
+        .select("doc_id", F.regexp_replace("lower_text", FOLDED, " ").alias("folded"), spaced.alias("spaced")) \
         .select("doc_id", n_words.cast("long").alias("n_words"), places.alias("places"),
-                find_licenses(F.col("lower_text"), rules).alias("detections")) \
+                find_licenses(F.col("folded"), rules).alias("detections")) \
         .select("*", join(F.col("places.label")).alias("base_labels"),
                 join(F.concat("places.label", "detections.label")).alias("labels"),
                 F.greatest(F.coalesce(F.array_max("detections.score"), F.lit(0.0)),

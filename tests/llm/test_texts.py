@@ -19,7 +19,7 @@ from recflow.llm.bpe import Tokenizer, encode_texts, vocabulary_path
 from recflow.llm.decontamination import align, drop_contaminated, find_benchmark_passages
 from recflow.llm.isolation import judge_quality
 from recflow.llm.languages import fit_language_model, identify_language
-from recflow.llm.licenses import anchors, scan_licenses, signature_rules
+from recflow.llm.licenses import MARGIN, anchors, scan_licenses, signature_rules
 from recflow.llm.quality_network import Network, fit_quality_network, quality_score
 from recflow.llm.sharding import assign_shards
 from recflow.llm.text_statistics import COUNTS, count_block
@@ -145,6 +145,15 @@ def test_bare_license_names_are_found(spark):
     assert license_labels(spark, list(texts)) == list(texts.values())
 
 
+def test_license_names_are_found_across_lines_and_windows(spark):
+    notices = ["licensed under the GNU General Public\nLicense v3", "/*\n * under the Mozilla\n *\tPublic  License,\r\n * v. 2.0 */"]
+    assert license_labels(spark, notices) == ["gpl,gpl-3.0", "mpl-2.0"]
+    name = "licensed under the Mozilla Public\nLicense 2.0"
+    long = ["é" * n + f" {name} " + "x" * 3000 + f" {name}" for n in range(900, 5100, 60)]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(long)), TEXT)).collect()
+    assert {tuple(d.line[d.start:d.stop] for d in r.detections) for r in found} == {(name.lower().replace("\n", " "),) * 2}
+
+
 @settings(max_examples=1000, deadline=None)
 @given(st.data())
 def test_a_match_of_a_license_rule_has_its_keywords(data):
@@ -152,6 +161,7 @@ def test_a_match_of_a_license_rule_has_its_keywords(data):
     rule = data.draw(st.sampled_from(rules))
     match = data.draw(st.from_regex(re.compile(rule.pattern, re.ASCII), fullmatch=True))
     assert all(keyword in match for keyword in rule.keywords) and any(anchor in match for anchor in anchors(rules))
+    assert len(match) < MARGIN
 
 
 def test_models_predict_held_out_documents(spark, mid_dir):
