@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -64,6 +65,72 @@ LICENSES = [
     ("zpl-2.1", {"zope public license": r"zope public license(?:,? (?:version )?2\.1)?"}, "zpl-2.1", "opensource.org/licenses/zpl-2.1"),
 ]
 
+# Wording of the licenses themselves and of their standard notices: label; how it starts, literally; how it goes on.
+# Where licenses share a beginning, the longer match decides.
+FREE_OF_CHARGE = "permission is hereby granted, free of charge"
+SOFTWARE_FILES = r", to any person obtaining a copy of this software and associated documentation files"
+REDISTRIBUTION = "redistribution and use in source and binary forms"
+ENDORSE = r".{1,250}(?:endorse or promote|endorsement or promotion of) products"
+PUBLISHED = r",? as published by the free software foundation[,;:]? (?:either )?version "
+END = r"(?!\d|\.\d)"
+WORDINGS = [
+    ("mit", FREE_OF_CHARGE, rf"(?:{SOFTWARE_FILES})?"),
+    ("mit-0", FREE_OF_CHARGE, rf"{SOFTWARE_FILES}.{{1,350}}whom the software is furnished to do so\. ?the software is provided"),
+    ("ncsa", FREE_OF_CHARGE, rf"{SOFTWARE_FILES}.{{1,20}}to deal with the software"),
+    ("bsl-1.0", FREE_OF_CHARGE, r", to any person or organization obtaining a copy of the software"),
+    ("ofl-1.1", FREE_OF_CHARGE, r", to any person obtaining a copy of the font software"),
+    ("unicode", FREE_OF_CHARGE, r", to any person obtaining a copy of (?:the unicode )?data files"),
+    ("json", "the software shall be used for good, not evil", ""),
+    ("bsd", REDISTRIBUTION, ""),
+    ("bsd-2-clause", "materials provided with the distribution", r"[.;]? ?this software is provided"),
+    ("bsd-3-clause", "neither the name", ENDORSE),
+    ("bsd-3-clause", "the name of the author may not be used to endorse or promote products", ""),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software", rf".{{1,350}}neither the name{ENDORSE}"),
+    ("bsd-4-clause", "all advertising materials mentioning features or use of this software must display", ""),
+    ("bsd-3-clause-clear", "no express or implied licenses to any party's patent rights are granted by this license", ""),
+    ("apache-1.1", "the end-user documentation included with the redistribution, if any, must include the following ack", ""),
+    ("apache-2.0", "terms and conditions for use, reproduction, and distribution", ""),
+    ("apache-2.0", "you may not use this file except in compliance with the license. you may obtain a copy of the license at",
+     r" https?://www\.apache\.org/licenses/license-2\.0"),
+    ("isc", "permission to use, copy, modify, and", r"(?:/or)? distribute this software for any purpose with or without fee is hereby granted"),
+    ("0bsd", "permission to use, copy, modify, and",
+     r"(?:/or)? distribute this software for any purpose with or without fee is hereby granted\. ?the software is provided"),
+    ("hpnd", "permission to use, copy, modify, and", r"(?:/or)? distribute this software and its documentation for any purpose"),
+    ("postgresql", "permission to use, copy, modify, and",
+     r" distribute this software and its documentation for any purpose, without fee, and without a written agreement"),
+    ("zlib", "altered source versions must be plainly marked as such", ""),
+    ("gpl-1.0", "general public license", rf"{PUBLISHED}1{END}"),
+    ("gpl-2.0", "general public license", rf"{PUBLISHED}2{END}"),
+    ("gpl-3.0", "general public license", rf"{PUBLISHED}3{END}"),
+    ("gpl-2.0", "version 2 of the gnu general public license", ""),
+    ("gpl-3.0", "version 3 of the gnu general public license", ""),
+    ("gpl-2.0", "general public license", r" version 2, june 1991"),
+    ("gpl-3.0", "general public license", r" version 3, 29 june 2007"),
+    ("lgpl-2.0", "library general public license", rf"{PUBLISHED}2{END}"),
+    ("lgpl-2.1", "lesser general public license", rf"{PUBLISHED}2(?:\.1)?{END}"),
+    ("lgpl-3.0", "lesser general public license", rf"{PUBLISHED}3{END}"),
+    ("lgpl-3.0", "this version of the gnu lesser general public license",
+     r" incorporates the terms and conditions of version 3 of the gnu general public license"),
+    ("agpl-3.0", "affero general public license", rf"{PUBLISHED}3{END}"),
+    ("agpl-3.0", "affero general public license", r" version 3, 19 november 2007"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license, v. 2.0", ""),
+    ("mpl-1.1", "the contents of this file are subject to the mozilla public license version 1.1", ""),
+    ("cddl-1.0", "the contents of this file are subject to the terms of the common development and distribution license", ""),
+    ("artistic-1.0", "the intent of this document is to state the conditions under which a package may be copied", ""),
+    ("artistic-2.0", "this license establishes the terms under which a given free software package may be copied, modified", ""),
+    ("psf-2.0", "this license agreement is between the python software foundation", ""),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ""),
+    ("cc0-1.0", "the person who associated a work with this deed has dedicated the work to the public domain", ""),
+    ("cc0-1.0", "certain owners wish to permanently relinquish those rights to a work", ""),
+    ("wtfpl", "you just do what the f", r"\w{1,9} you want to"),
+    ("upl-1.0", "subject to the condition set forth below, permission is hereby granted to any person obtaining a copy", ""),
+    ("busl-1.1", "the licensor hereby grants you the right to copy, modify, create derivative works, redistribute, and make non-production use", ""),
+    ("blueoak-1.0.0", "each contributor licenses you to do everything with this software that would otherwise infringe", ""),
+    ("elastic-2.0", "you may not provide the software to third parties as a hosted or managed service", ""),
+    ("beerware", "as long as you retain this notice you can do whatever you want with this stuff", ""),
+    ("openssl", "this product includes software developed by the openssl project", ""),
+]
+
 # Statements that name no license: label, pattern, keywords.
 STATEMENTS = [
     ("all-rights-reserved", r"all rights (?:are )?reserved", ["reserved", "all rights"]),
@@ -92,7 +159,7 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """Five ways to state each license, in the order of how much they prove, then the other statements."""
+    """Five ways to name each license, in the order of how much they prove, the licenses' own wording, and the other statements."""
     grant = r"(?:licensed|released|distributed|published|available|provided|covered)(?: \w{1,20})? (?:under|by)" \
             r"(?: the)?(?: terms of)?(?: the)? "
     after = r"(?![\w-]|\.\d)"
@@ -106,6 +173,8 @@ def signature_rules() -> list[Rule]:
         ]
         for keyword, name in names.items():
             rules += [Rule(label, rf"{grant}(?:{name}){after}", [keyword], 2, 0.95), Rule(label, rf"\b(?:{name}){after}", [keyword], 5, 0.8)]
+    for label, start, rest in WORDINGS:
+        rules.append(Rule(label, re.sub(r"([.()])", r"\\\1", start) + rest, [start], 2, 0.95))
     return rules + [Rule(label, pattern, keywords, 6, 0.6) for label, pattern, keywords in STATEMENTS]
 
 

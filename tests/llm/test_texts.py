@@ -154,6 +154,21 @@ def test_license_names_are_found_across_lines_and_windows(spark):
     assert {tuple(d.line[d.start:d.stop] for d in r.detections) for r in found} == {(name.lower().replace("\n", " "),) * 2}
 
 
+def test_licenses_are_known_by_their_wording(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that: 2. Redistributions
+        in binary form must reproduce the above copyright notice in the documentation and/or other materials provided with the distribution."""
+    display = """3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+        This product includes software developed by the Example Institute."""
+    name = "Neither the name of the Institute nor the names of its contributors may be used to endorse or promote products derived from it."
+    notice = "under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version {} of the License"
+    texts = {"Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software": "mit",
+             f"{bsd} THIS SOFTWARE IS PROVIDED": "bsd,bsd-2-clause", f"{bsd} {name}": "bsd,bsd-3-clause",
+             f"{bsd} {display} {name}": "bsd,bsd-4-clause", notice.format("", 3): "gpl,gpl-3.0", notice.format("", 2): "gpl,gpl-2.0",
+             notice.format("Lesser ", "2.1"): "gpl,lgpl-2.1", notice.format("Affero ", 3): "agpl-3.0,gpl",
+             "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "isc"}
+    assert license_labels(spark, list(texts)) == list(texts.values())
+
+
 @settings(max_examples=1000, deadline=None)
 @given(st.data())
 def test_a_match_of_a_license_rule_has_its_keywords(data):
