@@ -16,6 +16,8 @@ from recflow.sources.staging import materialize
 
 SEED_WORDS = 5
 MIN_SIMILARITY = 0.8
+# An n-gram that occurs in at most this many documents is always looked up.
+RARE_DOCUMENTS = 1000
 MATCH, MISMATCH, GAP = 2, -1, 1
 # Characters of benchmark items that are sent to every executor at once; a larger benchmark takes more passes.
 ITEM_CHARACTERS = 8 << 20
@@ -72,7 +74,7 @@ class Items:
         return some[np.isin(hashes[some], self.seeds)]
 
     def rarest(self, frequency: np.ndarray) -> Items:
-        """Drop each n-gram that is more frequent than both of its neighbours in its item.
+        """Drop each n-gram of over :data:`RARE_DOCUMENTS` documents that is more frequent than both of its neighbours in its item.
 
         So common phrases are left out, but of any ``SEED_WORDS + 1`` words
         that a document shares with an item at least one n-gram is looked up.
@@ -82,7 +84,7 @@ class Items:
         below = np.append(False, (count[1:] > count[:-1]) & (item[1:] == item[:-1]))
         above = np.append((count[:-1] > count[1:]) & (item[1:] == item[:-1]), False)
         kept = np.empty(len(order), bool)
-        kept[order] = ~(below & above)
+        kept[order] = ~(below & above & (count > RARE_DOCUMENTS))
         return self.only(kept)
 
 
@@ -153,7 +155,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
 
 
 def _rare_seeds(texts: DataFrame, items: Items) -> Items:
-    """Count in how many documents each seed occurs, and keep the rarer ones."""
+    """Count in how many documents each seed occurs, and leave out common phrases."""
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

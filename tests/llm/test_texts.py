@@ -93,6 +93,13 @@ def test_edited_benchmark_passages_are_found(spark):
     assert (exact.similarity, exact.first_word, exact.last_word) == (1.0, 300, 339)
 
 
+def test_a_passage_that_shares_only_runs_of_five_words_is_found(spark):
+    words = [f"word{k}" for k in range(18)]
+    edited = " ".join([*words[:4], "new", *words[4:9], "new", *words[9:14], "new", *words[14:]])
+    found = find_benchmark_passages(spark.createDataFrame([(1, edited)], TEXT), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id, round(r.similarity, 2)) for r in found.collect()] == [(1, 7, 0.92)]
+
+
 def test_clean_documents_stay_when_another_has_their_id(spark):
     item = "the quick brown fox jumps over the lazy dog near the old mill"
     rows = [(1, item, "a"), (1, "a clean text of its own", "b"), (None, f"see {item}", "c"), (None, None, "d"), (2, "", None)]
