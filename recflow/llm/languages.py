@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 15        # n-grams are hashed to so many features; number 0 stands for none
 SIZES = (1, 2, 3)        # characters in an n-gram
-# The model is fitted on about this many documents of each language, at least 20 and whole ones.
-DOCUMENTS_PER_LANGUAGE = 600
+# The model is fitted on this many different texts of each language, whole ones, and never on fewer than the minimum if there are more.
+DOCUMENTS_PER_LANGUAGE, MIN_DOCUMENTS = 600, 20
 EPOCHS, ALPHA, BETA, L1, L2 = 3, 0.3, 1.0, 0.002, 0.05
 BLOCK_CHARACTERS, BLOCK_TEXTS = 1 << 19, 256
 UNDETERMINED = "und"
@@ -98,35 +98,41 @@ def fit_language_model(docs: DataFrame, documents_per_language: int = DOCUMENTS_
 
     The features are the shares of a text's n-grams, weighted by their inverse
     document frequency over all rows.  Weights are fitted on a sample of
-    ``documents_per_language`` documents of each language (chosen by a hash of
-    the text, copies once), one fifth of which only serves to set the temperature.
+    ``documents_per_language`` different texts of each language, at least
+    :data:`MIN_DOCUMENTS`, or all if there are fewer.  They are chosen by a hash
+    of the text; one fifth of them only serves to set the temperature.
     """
     known = docs.filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    key = F.xxhash64("text")
+    sizes = {r["lang"]: (r["n"], r["texts"]) for r in known.groupBy("lang", key.alias("key")).count()
+             .groupBy("lang").agg(F.sum("count").alias("n"), F.count("*").alias("texts")).collect()}
     if not sizes:
         return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), np.float32))
     languages = sorted(sizes)
     frequencies = document_frequencies(known)
-    idf = np.where(frequencies > 0, np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1, 0)
+    idf = np.where(frequencies > 0, np.log((1 + sum(n for n, _ in sizes.values())) / (1 + frequencies)) + 1, 0)
     idf[0] = 0
 
+    # Some more are drawn than wanted, so that chance doesn't leave too few; those with the lowest numbers are taken.
+    wanted = max(documents_per_language, MIN_DOCUMENTS)
     share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, documents_per_language / size).otherwise(share)
-    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    for lang, (_, texts) in sizes.items():
+        share = F.when(F.col("lang") == lang, (wanted + 6 * wanted ** 0.5) / texts).otherwise(share)
+    chance = F.pmod(key, F.lit(1 << 30)) / (1 << 30)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
+            for lang, text, chance in zip(*(batch.column(name).to_pylist() for name in ("lang", "text", "chance"))):
                 for features, _ in text_blocks([text]):
                     index, n = np.unique(np.concatenate(features), return_counts=True)
                     index, n = index[index > 0], n[index > 0]
                     values = n / max(1, (features[0] > 0).sum())
-                    yield pa.RecordBatch.from_pydict({"lang": [lang], "features": [index.astype("<i4").tobytes()],
+                    yield pa.RecordBatch.from_pydict({"lang": [lang], "chance": [chance], "features": [index.astype("<i4").tobytes()],
                                                       "shares": [values.astype("<f4").tobytes()]})
 
-    sample = known.filter(chance < share).select("lang", F.col("text").cast("binary").alias("text")).distinct() \
-        .mapInArrow(count, "lang string, features binary, shares binary").toPandas()
+    sample = known.filter(chance < share).select("lang", F.col("text").cast("binary").alias("text"), chance.alias("chance")).distinct() \
+        .mapInArrow(count, "lang string, chance double, features binary, shares binary").toPandas()
+    sample = sample.sort_values(["chance", "features"]).groupby("lang").head(wanted)[["lang", "features", "shares"]]
     rows = [(index, np.frombuffer(b, "<f4") * idf[index], languages.index(lang)) for lang, a, b in
             sample.itertuples(index=False) if len(index := np.frombuffer(a, "<i4"))]
     rows.sort(key=lambda row: (row[0].tobytes(), row[2]))   # the same order whichever task came first

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
-from recflow.llm import queries
+from recflow.llm import languages, queries
 from recflow.llm.bpe import Tokenizer, encode_texts, vocabulary_path
 from recflow.llm.decontamination import align, drop_contaminated, find_benchmark_passages
 from recflow.llm.isolation import judge_quality
@@ -194,6 +194,15 @@ def test_models_predict_held_out_documents(spark, mid_dir):
     assert scored.agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.9
 
 
+@pytest.mark.parametrize("wanted, used", [(50, 50), (1, 20)])
+def test_copies_do_not_shrink_the_sample_of_a_language(spark, monkeypatch, wanted, used):
+    rows = [(f"text {'abcdefghij'[k % 10] * (1 + k // 10)}", "xx") for k in range(200)] + [("a copy", "xx")] * 3800 + [("one other", "yy")]
+    fitted = []
+    monkeypatch.setattr(languages, "follow_the_regularised_leader", lambda rows, classes: fitted.extend(rows) or np.zeros((languages.BUCKETS, classes)))
+    fit_language_model(spark.createDataFrame(rows, "text string, lang string"), wanted)
+    assert len(fitted) == used + 1 - (used + 1) // 5   # a fifth is kept for the temperature
+
+
 def test_a_quality_score_does_not_depend_on_the_other_texts():
     random_bytes = np.random.default_rng(1).integers(32, 120, 1000, np.uint8).tobytes()
     texts = [random_bytes[:size] for size in (5, 247, 248, 252, 256, 600, 0, 30, 1000)]
