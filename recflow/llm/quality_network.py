@@ -6,7 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +13,10 @@ STRIDE = 8                      # a filter sees two strides of bytes and moves b
 BLOCK = 256                     # two neighbouring blocks make a chunk, so chunks overlap by half
 PLACES = BLOCK // STRIDE
 EMBEDDING, FILTERS, HIDDEN = 8, 48, 16
-# The network is fitted on about this many documents of each label.  Of long ones it learns from this many
-# pieces, spread evenly; predictions always cover the whole text.
-DOCUMENTS_PER_LABEL, PIECES = 1600, 8
+DOCUMENTS_PER_LABEL = 1600      # the network is fitted on about this many documents of each label, whole ones
 EPOCHS, BATCH, RATE, DECAY = 20, 32, 0.01, 1e-4
 EXCERPTS = 0.3                  # share of the texts of which an epoch sees only a short part
-SCORED_BYTES = 1 << 18          # texts that are scored at once
+PORTION_BYTES = 1 << 18         # of texts that are worked on at once
 
 
 def blocks_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,12 +56,7 @@ class Network:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
-        found, start, size = [np.zeros(0)], 0, 0
-        for k, text in enumerate(texts):
-            size += len(text) + BLOCK
-            if size > SCORED_BYTES or k == len(texts) - 1:
-                found.append(self.forward(texts[start:k + 1])[0])
-                start, size = k + 1, 0
+        found = [np.zeros(0), *(self.forward(texts[part])[0] for part in portions(texts))]
         return 1 / (1 + np.exp(-np.concatenate(found).astype(float).clip(-500, 500)))
 
     def gradients(self, s: dict, error: np.ndarray) -> dict[str, np.ndarray]:
@@ -103,10 +95,14 @@ class Network:
             order, rate = random.permutation(len(texts)), RATE * (1 - epoch / epochs)
             for start in range(0, len(order), BATCH):
                 some = order[start:start + BATCH]
-                logits, state = self.forward([excerpt(texts[k], random) for k in some])
-                error = ((1 / (1 + np.exp(-logits.clip(-50, 50))) - labels[some]) * weight[some] / len(some)).astype(np.float32)
+                seen, total = [excerpt(texts[k], random) for k in some], dict.fromkeys(self.parts, 0)
+                for part in portions(seen):
+                    logits, state = self.forward(seen[part])
+                    wrong = 1 / (1 + np.exp(-logits.clip(-50, 50))) - labels[some[part]]
+                    error = (wrong * weight[some[part]] / len(some)).astype(np.float32)
+                    total = {k: total[k] + g for k, g in self.gradients(state, error).items()}
                 step += 1
-                for k, g in self.gradients(state, error).items():
+                for k, g in total.items():
                     mean[k] += 0.1 * (g - mean[k])
                     square[k] += 0.001 * (g * g - square[k])
                     self.parts[k] -= rate * (mean[k] / (1 - 0.9 ** step) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8) + DECAY * self.parts[k])
@@ -120,12 +116,14 @@ def excerpt(text: bytes, random: np.random.Generator) -> bytes:
     return text[start:start + size] or text
 
 
-def pieces(text: bytes) -> bytes:
-    """The text, or evenly spread parts of a long one, for fitting."""
-    if len(text) <= PIECES * 2 * BLOCK:
-        return text
-    starts = np.linspace(0, len(text) - 2 * BLOCK, PIECES).astype(int)
-    return b"".join(text[a:a + 2 * BLOCK] for a in starts.tolist())
+def portions(texts: list[bytes]) -> Iterator[slice]:
+    """Consecutive texts that are worked on at once; a long text ends its portion."""
+    start = size = 0
+    for k, text in enumerate(texts):
+        size += len(text) + BLOCK
+        if size > PORTION_BYTES or k == len(texts) - 1:
+            yield slice(start, k + 1)
+            start, size = k + 1, 0
 
 
 def fit_quality_network(docs: DataFrame, labels: DataFrame,
@@ -145,15 +143,10 @@ def fit_quality_network(docs: DataFrame, labels: DataFrame,
         network.parts["out"][:] = 0
         return network
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [pieces(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"quality": batch.column("quality"), "text": pa.array(parts, pa.binary())})
-
     share = F.when(F.col("quality") == 1, documents_per_label / sizes[1]).otherwise(documents_per_label / sizes[0])
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
     sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter(F.col("text").isNotNull()) \
-        .join(F.broadcast(chosen), "doc_id").select("quality", "text").mapInArrow(cut, "quality int, text binary").toPandas()
+        .join(F.broadcast(chosen), "doc_id").select("quality", "text").toPandas()
     rows = sorted(zip(sample["text"].map(bytes), sample["quality"]))
     network.fit([text for text, _ in rows], np.array([label for _, label in rows], float))
     return network

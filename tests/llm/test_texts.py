@@ -203,6 +203,13 @@ def test_copies_do_not_shrink_the_sample_of_a_language(spark, monkeypatch, wante
     assert len(fitted) == used + 1 - (used + 1) // 5   # a fifth is kept for the temperature
 
 
+def test_the_quality_network_learns_from_whole_texts(spark, monkeypatch):
+    texts, seen = ["".join(f"{k} " for k in range(size)) for size in (5000, 10)], []
+    monkeypatch.setattr(Network, "fit", lambda self, texts, labels: seen.extend(texts))
+    fit_quality_network(spark.createDataFrame(list(enumerate(texts)), TEXT), spark.createDataFrame([(0, 0), (1, 1)], "doc_id long, quality int"))
+    assert sorted(seen) == sorted(text.encode() for text in texts)
+
+
 def test_a_quality_score_does_not_depend_on_the_other_texts():
     random_bytes = np.random.default_rng(1).integers(32, 120, 1000, np.uint8).tobytes()
     texts = [random_bytes[:size] for size in (5, 247, 248, 252, 256, 600, 0, 30, 1000)]
