@@ -47,8 +47,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id, ids, n_tokens``; ``ids`` are little-endian unsigned 32-bit integers."""
-    return encode_texts(docs, vocabulary_path()).withColumn("n_tokens", (F.length("ids") / 4).cast("long"))
+    """``doc_id, ids, n_tokens, decoded_sha256``: the tokens, and a digest of the text that they decode to.
+
+    ``ids`` are little-endian unsigned 32-bit integers.
+    """
+    return encode_texts(docs, vocabulary_path(), decode=True) \
+        .select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+                F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -56,7 +61,7 @@ STAGES = [
     ("quality classifier", keep_good_quality),
     ("SimHash near-dedup", keep_one_of_near_duplicates),
     ("benchmark decontamination", keep_uncontaminated),
-    ("BPE encoding", tokens),
+    ("BPE encoding and decoding", tokens),
 ]
 
 

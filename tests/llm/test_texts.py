@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
+import corpus_pipeline
 from recflow.llm import languages, queries
 from recflow.llm.bpe import Tokenizer, encode_texts, vocabulary_path
 from recflow.llm.decontamination import align, drop_contaminated, find_benchmark_passages
@@ -230,6 +231,13 @@ def test_models_without_examples_and_odd_texts(spark):
         assert rows.limit(0).select(identify_language(F.col("text"), model, spark)).count() == 0
 
 
+def test_corpus_tokens_come_with_a_digest_of_their_text(spark, tokenizers):
+    text = "Tokens of a made-up text, 12 words or fewer."
+    row = corpus_pipeline.tokens(spark, spark.createDataFrame([(1, text)], TEXT), "").first()
+    decoded = tokenizers[1].decode(tokenizers[1].encode(text, add_special_tokens=False).ids, skip_special_tokens=False)
+    assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest() and row.n_tokens == len(row.ids) // 4
+
+
 def test_digests_are_of_the_tokens(spark, small_dir, tokenizers):
     text = spark.read.parquet(f"{small_dir}/documents.parquet").orderBy("doc_id").first()
     row = queries.token_round_trip(spark, small_dir).filter(F.col("doc_id") == text.doc_id).first()
