@@ -1,4 +1,4 @@
-"""The corpus operators over the stored tables ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+"""The corpus operators over the stored tables ``documents``, ``pages``, ``labels`` and ``benchmark``, or given ones."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from recflow.llm.decontamination import find_benchmark_passages
 from recflow.llm.isolation import judge_quality
 from recflow.llm.languages import fit_language_model, identify_language
 from recflow.llm.licenses import scan_licenses
+from recflow.llm.periodic import find_repeating_stretches
 from recflow.llm.quality_network import fit_quality_network, quality_score
 from recflow.llm.sharding import assign_shards
 from recflow.llm.simhash import near_duplicate_groups
@@ -100,3 +101,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
                 F.array_min("places.at").alias("first_word"), F.array_max("places.at").alias("last_word"),
                 "base_labels", "labels", "score")
+
+
+def stretch_summary(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself, its longest such stretch, and digests of all of them and of the text without repeats."""
+    found = find_repeating_stretches(docs)
+    # Of equally long ones the first, then that with the smallest period.
+    longest = F.array_max(F.transform("stretches", lambda s: F.struct(s.length.alias("length"), (-s.start).alias("start"), (-s.period).alias("period"))))
+    lines = F.transform("stretches", lambda s: F.concat(F.concat_ws(",", s.start, s.length, s.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("stretches").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
