@@ -21,6 +21,9 @@ STRICT_JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
+SEAL = "end of message"
+SEALED_EVENTS = T.ArrayType(T.StructType([*EVENT_SCHEMA.fields, T.StructField(SEAL, T.StringType())]))
+
 
 def body_text(value: Column) -> Column:
     """A message body as text, or null when it is not valid UTF-8."""
@@ -35,10 +38,16 @@ def decode_event(value: Column) -> Column:
     that is null, invalid UTF-8, truncated, not a JSON object or followed by
     other text gives null.
     """
-    # Read as the content of an array, a second value or stray text shows.
+    # Read as the first of two entries of an array.  The second one names a hash of the
+    # body: it only comes back, as the second, if the body is a single JSON value.
+    seal = F.xxhash64(value).cast("string")
+    parsed = F.from_json(F.concat(F.lit("["), body_text(value), F.lit(f',{{"{SEAL}":"'), seal, F.lit('"}]')),
+                         SEALED_EVENTS, STRICT_JSON_OPTIONS)
     # The lambda names the parsed array, so that it is parsed once.
-    parsed = F.from_json(F.concat(F.lit("["), body_text(value), F.lit("]")), T.ArrayType(EVENT_SCHEMA), STRICT_JSON_OPTIONS)
-    return F.transform(F.array(parsed), lambda events: F.when(F.size(events) == 1, events[0]))[0]
+    event = F.transform(F.array(parsed), lambda found: F.when(
+        (F.size(found) == 2) & (F.get(found, F.lit(1))[SEAL] == seal), F.get(found, F.lit(0))))[0]
+    return F.transform(F.array(event), lambda found: F.when(
+        found.isNotNull(), F.struct(*[found[name].alias(name) for name in EVENT_SCHEMA.names])))[0]
 
 
 def encode_event(user_id: Column, movie_id: Column, rating: Column, timestamp: Column) -> Column:

@@ -53,3 +53,9 @@ def quarantine(messages: DataFrame) -> DataFrame:
             .select("msg_offset", "broker_time",
                     F.make_valid_utf8("value").cast("string").alias("value"),
                     "null_fields"))
+
+
+def valid_ratings(messages: DataFrame) -> DataFrame:
+    """The messages that quarantine leaves out: ``msg_offset, broker_time`` and the event with all its fields."""
+    decoded = decode_messages(messages, keep=("msg_offset", "broker_time"))
+    return decoded.filter(invalid_fields(decoded) == F.lit(""))

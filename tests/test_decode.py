@@ -58,6 +58,14 @@ def test_decode_turns_malformed_content_into_nulls(spark):
     assert times[5] is None
 
 
+def test_text_after_an_event_makes_the_body_invalid(spark):
+    event = b'{"user_id": 1, "movie_id": 2, "rating": 3, "timestamp": 4}'
+    tails = [b"] junk", b"]", b"],[1", b",{}", b', "a": 1', b"}", b",", b" x"]
+    rows = decode_messages(messages(spark, dict(enumerate([event, event + b" \n", *(event + tail for tail in tails)])))).collect()
+    assert sorted(r.msg_offset for r in rows if r.user_id == 1) == [0, 1]
+    assert all(r.movie_id is r.rating is r.timestamp is None for r in rows if r.msg_offset > 1)
+
+
 def test_quarantine_lists_failed_fields_in_order(spark):
     rows = {r.msg_offset: r for r in quarantine(messages(spark, BODIES)).collect()}
     assert set(rows) == set(BODIES) - {0, 1, 13}
