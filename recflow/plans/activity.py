@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from recflow.config import DEFAULT_AS_OF_MS, SPEED
 from recflow.functions.time import to_epoch_ms
+from recflow.operators.asof import join_live_scores
 from recflow.operators.windows import events_as_of, pane_window_statistics, recent_windows
 from recflow.plans.ingest import DECODED_MESSAGES_CTE, decoded_messages
 from recflow.plans.layout import Layout, fresh_layout
 from recflow.sources import snapshots
+from recflow.sources.messages import valid_ratings
+from recflow.sources.tables import read_table
 
 
 def speed_view_as_of(events: DataFrame, as_of_ms: int, lookback_hours: float | None) -> DataFrame:
@@ -45,6 +48,13 @@ def latest_speed_score(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF_M
     return latest_scores(window_stats(spark, data_dir, as_of, lookback_hours))
 
 
+def ratings_with_live_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each live rating with the score that its movie showed at that moment, to see whether scores sway people."""
+    ratings = valid_ratings(read_table(spark, data_dir, "rating_messages")) \
+        .select("msg_offset", "user_id", "movie_id", "rating", "event_time")
+    return join_live_scores(ratings, decoded_messages(spark, data_dir))
+
+
 def speed_view_backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF_MS,
                         layout: Layout | None = None) -> DataFrame:
     """Rebuild the whole speed view from the archived messages and publish it as a snapshot."""
@@ -99,3 +109,14 @@ LATEST_SPEED_SCORE_SQL = f"WITH {latest_scores_cte(1)} SELECT * FROM latest"
 SPEED_VIEW_BACKFILL_SQL = f"WITH {window_stats_cte(None)} SELECT * FROM stats"
 # The streamed view after every message: no as-of cut, future events included.
 STREAMED_SPEED_VIEW_SQL = f"WITH {window_stats_cte(None, None)} SELECT * FROM stats"
+
+RATINGS_WITH_LIVE_SCORE_SQL = f"""
+WITH {window_stats_cte(None, None)},
+valid AS (
+  SELECT msg_offset, user_id, movie_id, rating, make_timestamp("timestamp" * 1000) AS event_time FROM decoded
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND NOT isnan(rating) AND "timestamp" IS NOT NULL
+),
+scores AS (SELECT * FROM stats WHERE movie_id <> 0 AND average_rating IS NOT NULL)
+SELECT v.*, CASE WHEN s.window_end >= v.event_time - INTERVAL 1 HOUR THEN s.window_end END AS score_time,
+       CASE WHEN s.window_end >= v.event_time - INTERVAL 1 HOUR THEN s.average_rating END AS live_score
+FROM valid v ASOF LEFT JOIN scores s ON v.movie_id = s.movie_id AND v.event_time >= s.window_end"""

@@ -57,13 +57,14 @@ class UpsertStore:
     def _compactions(self) -> str:
         return f"{self.root}/_compactions"
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """The ``foreachBatch`` writer: store this batch's changed rows under its id."""
+    def write_batch(self, batch: DataFrame, batch_id: int) -> str:
+        """The ``foreachBatch`` writer: store this batch's changed rows under its id; returns their folder."""
         path = f"{self.root}/batches/batch_id={int(batch_id):012d}/attempt={uuid.uuid4().hex}"
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         batch.select(*cols, F.lit(int(batch_id)).cast("long").alias("batch_id")) \
             .write.mode("errorifexists").parquet(path)
         _append_commit(batch.sparkSession, self._commits, batch_id, path)
+        return path
 
     def _latest_snapshot(self, spark: SparkSession):
         log = _read_log(spark, self._compactions)
@@ -80,11 +81,11 @@ class UpsertStore:
             .agg(F.max_by("path", "committed_at").alias("path"))
         return latest.orderBy("batch_id").collect()
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        """One row per key: its value from the greatest committed batch id."""
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """One row per key: its value from the greatest committed batch id, below ``before`` if given."""
         snap = self._latest_snapshot(spark)
         upto = snap.batch_id if snap is not None else -1
-        paths = [r.path for r in self._committed_batches(spark, upto)]
+        paths = [r.path for r in self._committed_batches(spark, upto) if before is None or r.batch_id < before]
         parts = []
         if snap is not None:
             parts.append(spark.read.schema(self.schema).parquet(snap.path)
