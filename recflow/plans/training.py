@@ -20,7 +20,7 @@ from recflow.plans.layout import Layout, fresh_layout
 from recflow.schemas import EVENT_COLUMNS
 from recflow.session import ensure_checkpoint_dir
 from recflow.sources import snapshots
-from recflow.sources.staging import materialize
+from recflow.sources.staging import materialize, materialize_result, temporary_tables
 from recflow.sources.tables import movie_factors, user_factors
 
 log = logging.getLogger("recflow.training")
@@ -102,6 +102,13 @@ def fit_als(train: DataFrame, rank: int = TRAINING.rank, max_iter: int = TRAININ
     return als.fit(train.select("user_id", "movie_id", "rating"))
 
 
+def save_model(model: ALSModel, layout: Layout) -> ALSModel:
+    """Save a model in a new folder and load it back, so that it no longer depends on the rows that it was fitted on."""
+    path = f"{layout.models}/als-{uuid.uuid4().hex}"
+    model.write().save(path)
+    return ALSModel.load(path)
+
+
 def model_factors(model: ALSModel) -> DataFrame:
     """``kind, id, features`` for every user and movie of a fitted model."""
     users = model.userFactors.select(F.lit("user").alias("kind"), F.col("id").cast("int").alias("id"),
@@ -122,10 +129,9 @@ def test_rows(split: DataFrame) -> DataFrame:
 def als_fit(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
     """Fit ALS on the training rows of the holdout split; the model is saved for the caller."""
     layout = layout or fresh_layout(spark, "model")
-    split = materialize(holdout_split(spark, data_dir), "split")
-    model = fit_als(train_rows(split))
-    model.write().save(f"{layout.models}/als-{uuid.uuid4().hex}")
-    return model_factors(model)
+    with temporary_tables():
+        split = materialize_result(lambda: holdout_split(spark, data_dir), "split")
+        return model_factors(save_model(fit_als(train_rows(split)), layout))
 
 
 def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
@@ -137,9 +143,11 @@ def predict(model: ALSModel, rows: DataFrame) -> DataFrame:
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the held-out rows by the model fitted on the matching training rows."""
-    split = materialize(holdout_split(spark, data_dir), "split")
-    model = fit_als(train_rows(split))
-    return predict(model, test_rows(split))
+    def fit_and_predict() -> DataFrame:
+        split = materialize_result(lambda: holdout_split(spark, data_dir), "split")
+        return predict(fit_als(train_rows(split)), test_rows(split))
+
+    return materialize_result(fit_and_predict, "predictions")
 
 
 def evaluate_rmse(predictions: DataFrame, what: str = "holdout") -> DataFrame:
@@ -162,7 +170,8 @@ def coverage(clean: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame
 
 def prediction_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout RMSE of the fitted model; fails when no test row can be scored."""
-    return evaluate_rmse(als_holdout_predictions(spark, data_dir), "holdout")
+    with temporary_tables():
+        return evaluate_rmse(als_holdout_predictions(spark, data_dir), "holdout")
 
 
 # ---------------------------------------------------------------- stored factor model
@@ -244,9 +253,10 @@ def publish_batch_view(long_view: DataFrame, root: str) -> str:
 def batch_view_publish(spark: SparkSession, data_dir: str, layout: Layout | None = None) -> DataFrame:
     """Publish the batch view twice (a refresh) and read the newest complete snapshot."""
     layout = layout or fresh_layout(spark, "batch")
-    view = materialize(scaled_recommendations(spark, data_dir), "batch_view")
-    publish_batch_view(view, layout.batch_view)
-    publish_batch_view(view, layout.batch_view)
+    with temporary_tables():
+        view = materialize_result(lambda: scaled_recommendations(spark, data_dir), "batch_view")
+        publish_batch_view(view, layout.batch_view)
+        publish_batch_view(view, layout.batch_view)
     return snapshots.read_latest(spark, layout.batch_view)
 
 
@@ -258,20 +268,21 @@ def build_batch_view(clean: DataFrame, layout: Layout, fraction: float = TRAININ
     Raises :class:`NothingScored` before publishing when no test row can be
     scored, so the previous view stays the current one.
     """
-    sample = sample_ratings(clean, fraction, sample_seed)
-    split = materialize(split_holdout(sample, seed=split_seed), "split")
-    counts = split.groupBy("split").count().collect()
-    sizes = {r["split"]: r["count"] for r in counts}
-    log.info("sample: %d rows, test: %d rows", sum(sizes.values()), sizes.get("test", 0))
-    model = fit_als(train_rows(split))
-    error = evaluate_rmse(predict(model, test_rows(split)), "holdout").first()
-    users = model.userFactors.select(F.col("id").alias("user_id"), "features")
-    movies = model.itemFactors.select(F.col("id").alias("movie_id"), "features")
-    coverage(clean, users, movies) \
-        .select(F.current_timestamp().alias("trained_at"), F.lit(error.n).alias("n"), F.lit(error.rmse).alias("rmse"), "*") \
-        .write.mode("append").parquet(layout.training_runs)
-    view = scale_recommendations(recommend(users, movies, k))
-    publish_batch_view(view, layout.batch_view)
+    with temporary_tables():
+        sample = sample_ratings(clean, fraction, sample_seed)
+        split = materialize_result(lambda: split_holdout(sample, seed=split_seed), "split")
+        counts = split.groupBy("split").count().collect()
+        sizes = {r["split"]: r["count"] for r in counts}
+        log.info("sample: %d rows, test: %d rows", sum(sizes.values()), sizes.get("test", 0))
+        model = save_model(fit_als(train_rows(split)), layout)
+        error = evaluate_rmse(predict(model, test_rows(split)), "holdout").first()
+        users = model.userFactors.select(F.col("id").alias("user_id"), "features")
+        movies = model.itemFactors.select(F.col("id").alias("movie_id"), "features")
+        coverage(clean, users, movies) \
+            .select(F.current_timestamp().alias("trained_at"), F.lit(error.n).alias("n"), F.lit(error.rmse).alias("rmse"), "*") \
+            .write.mode("append").parquet(layout.training_runs)
+        view = scale_recommendations(recommend(users, movies, k))
+        publish_batch_view(view, layout.batch_view)
     return flatten_batch_view(snapshots.read_latest(clean.sparkSession, layout.batch_view)), model
 
 
