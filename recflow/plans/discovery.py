@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recflow.config import TRAINING
 from recflow.operators.foldin import fold_in
+from recflow.operators.neighbours import approximate_top_k_similar
 from recflow.operators.topk import top_k_similar
 from recflow.plans.ingest import training_ratings
 from recflow.plans.training import FACTORS_CTE, recommend
@@ -31,6 +32,12 @@ def similar_movies(spark: SparkSession, data_dir: str, k: int = TRAINING.top_k)
         .withColumnRenamed("score", "similarity")
 
 
+def similar_movies_by_index(spark: SparkSession, data_dir: str, k: int = TRAINING.top_k) -> DataFrame:
+    """The same list from an index, for catalogs too large to compare all movies; it may miss a few of them."""
+    return approximate_top_k_similar(movie_factors(spark, data_dir), k, "movie_id", "similar_movie_id") \
+        .withColumnRenamed("score", "similarity")
+
+
 SIMILAR_MOVIES_SQL = f"""
 WITH {FACTORS_CTE},
 lengths AS (SELECT movie_id, features, list_sum([CAST(x AS DOUBLE) * x FOR x IN features]) AS size FROM mf),
