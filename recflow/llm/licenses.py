@@ -15,14 +15,17 @@ PHRASES = {"mit license": "mit", "apache license": "apache", "general public lic
 # Label; a word that every form of the name has, with what the name looks like; SPDX identifier; web address.
 # All are matched in lower-case text.  ``V`` stands for the text between a name and its version number.
 V = r"(?:,? (?:version |v\.? ?)?|-)"
+# The same after an abbreviation, as in GPLv3.
+A = r"(?:,? (?:version |v\.? ?)?|-?v?)"
 LICENSES = [
     ("0bsd", {"bsd": r"(?:zero-clause bsd|bsd zero clause|0bsd)(?: license)?"}, "0bsd", "opensource.org/licenses/0bsd"),
     ("afl-3.0", {"academic free license": rf"academic free license{V}3\.0"}, "afl-3.0", "opensource.org/licenses/afl-3.0"),
-    ("agpl-3.0", {"affero general public license": rf"(?:gnu )?affero general public license{V}3(?:\.0)?", "agpl": r"(?:gnu )?agpl ?v?-?3(?:\.0)?"}, "agpl-3.0", "gnu.org/licenses/agpl"),
+    ("agpl-3.0", {"affero general public license": rf"(?:gnu )?affero general public license{V}3(?:\.0)?", "agpl": rf"(?:gnu )?agpl{A}3(?:\.0)?"}, "agpl-3.0", "gnu.org/licenses/agpl"),
     ("apache-1.1", {"apache": rf"apache (?:software )?license{V}1\.1"}, "apache-1.1", "apache.org/licenses/license-1.1"),
     ("apache-2.0", {"apache": rf"apache (?:software )?license{V}2(?:\.0)?|apache[ -]2(?:\.0)?(?: license)?"}, "apache-2.0", "apache.org/licenses/license-2.0"),
     ("artistic-2.0", {"artistic license": r"artistic license,? ?(?:version )?2\.0"}, "artistic-2.0", "opensource.org/licenses/artistic-2.0"),
     ("blueoak-1.0.0", {"blue oak model license": r"blue oak model license(?: 1\.0\.0)?"}, "blueoak-1.0.0", "blueoakcouncil.org/license/1.0.0"),
+    ("bsd", {"bsd": r"bsd(?:-style)? license"}, "bsd", "opensource.org/licenses/bsd-license"),
     ("bsd-2-clause", {"bsd": r"(?:simplified|freebsd|2-clause|two-clause) bsd license|bsd[ -]2[ -]clause(?: license)?"}, "bsd-2-clause", "opensource.org/licenses/bsd-2-clause"),
     ("bsd-3-clause", {"bsd": r"(?:new|modified|revised|3-clause|three-clause) bsd license|bsd[ -]3[ -]clause(?: license)?"}, "bsd-3-clause", "opensource.org/licenses/bsd-3-clause"),
     ("bsd-4-clause", {"bsd": r"(?:original|4-clause|four-clause) bsd license|bsd[ -]4[ -]clause(?: license)?"}, "bsd-4-clause", "spdx.org/licenses/bsd-4-clause"),
@@ -44,11 +47,11 @@ LICENSES = [
     ("epl-2.0", {"eclipse public license": rf"eclipse public license{V}2\.0"}, "epl-2.0", "eclipse.org/legal/epl-2.0"),
     ("eupl-1.2", {"european union public licen": r"european union public licen[cs]e(?:,? (?:version |v\. ?)?1\.2)?"}, "eupl-1.2", "joinup.ec.europa.eu/software/page/eupl"),
     ("gfdl-1.3", {"documentation license": rf"(?:gnu )?free documentation license(?:{V}1\.3)?"}, "gfdl-1.3", "gnu.org/licenses/fdl"),
-    ("gpl-2.0", {"general public license": rf"(?:gnu )?general public license{V}2(?:\.0)?", "gpl": r"(?:gnu )?gpl ?v?-?2(?:\.0)?"}, "gpl-2.0", "gnu.org/licenses/old-licenses/gpl-2.0"),
-    ("gpl-3.0", {"general public license": rf"(?:gnu )?general public license{V}3(?:\.0)?", "gpl": r"(?:gnu )?gpl ?v?-?3(?:\.0)?"}, "gpl-3.0", "gnu.org/licenses/gpl"),
+    ("gpl-2.0", {"general public license": rf"(?:gnu )?general public license{V}2(?:\.0)?", "gpl": rf"(?:gnu )?gpl{A}2(?:\.0)?"}, "gpl-2.0", "gnu.org/licenses/old-licenses/gpl-2.0"),
+    ("gpl-3.0", {"general public license": rf"(?:gnu )?general public license{V}3(?:\.0)?", "gpl": rf"(?:gnu )?gpl{A}3(?:\.0)?"}, "gpl-3.0", "gnu.org/licenses/gpl"),
     ("isc", {"isc license": r"isc license"}, "isc", "opensource.org/licenses/isc"),
-    ("lgpl-2.1", {"lesser general public license": rf"(?:gnu )?lesser general public license{V}2\.1", "lgpl": r"(?:gnu )?lgpl ?v?-?2\.1"}, "lgpl-2.1", "gnu.org/licenses/old-licenses/lgpl-2.1"),
-    ("lgpl-3.0", {"lesser general public license": rf"(?:gnu )?lesser general public license{V}3(?:\.0)?", "lgpl": r"(?:gnu )?lgpl ?v?-?3(?:\.0)?"}, "lgpl-3.0", "gnu.org/licenses/lgpl"),
+    ("lgpl-2.1", {"lesser general public license": rf"(?:gnu )?lesser general public license{V}2\.1", "lgpl": rf"(?:gnu )?lgpl{A}2\.1"}, "lgpl-2.1", "gnu.org/licenses/old-licenses/lgpl-2.1"),
+    ("lgpl-3.0", {"lesser general public license": rf"(?:gnu )?lesser general public license{V}3(?:\.0)?", "lgpl": rf"(?:gnu )?lgpl{A}3(?:\.0)?"}, "lgpl-3.0", "gnu.org/licenses/lgpl"),
     ("mit", {"license": r"(?:mit|expat)(?:/x11)? license"}, "mit", "opensource.org/licenses/mit"),
     ("mpl-1.1", {"mozilla public license": rf"mozilla public license{V}1\.1"}, "mpl-1.1", "mozilla.org/mpl/1.1"),
     ("mpl-2.0", {"mozilla public license": rf"mozilla public license{V}2\.0", "mpl 2": r"mpl 2\.0", "mpl-2": r"mpl-2\.0"}, "mpl-2.0", "mozilla.org/mpl/2.0"),
@@ -159,19 +162,22 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """Five ways to name each license, in the order of how much they prove, the licenses' own wording, and the other statements."""
+    """Six ways to name each license, in the order of how much they prove, the licenses' own wording, and the other statements."""
     grant = r"(?:licensed|released|distributed|published|available|provided|covered)(?: \w{1,20})? (?:under|by)" \
             r"(?: the)?(?: terms of)?(?: the)? "
-    after = r"(?![\w-]|\.\d)"
+    after = r"(?:-only|-or-later|\+)?(?![\w-]|\.\d)"
     rules = []
     for label, names, spdx, address in LICENSES:
         identifier = spdx.replace(".", r"\.")
         rules += [
-            Rule(label, rf"spdx-license-identifier: ?{identifier}(?:-only|-or-later)?{after}", ["spdx-license-identifier", spdx], 1, 1.0),
+            Rule(label, rf"spdx-license-identifier: ?{identifier}{after}", ["spdx-license-identifier", spdx], 1, 1.0),
             Rule(label, rf"https?://(?:www\.)?{address.replace('.', r'\.')}", [address], 3, 0.9),
-            Rule(label, rf"\blicen[cs]e ?[:=] ?[\"']?{identifier}{after}", ["licen", spdx], 4, 0.85),
+            Rule(label, rf"\blicen[cs]e[\"']? ?[:=] ?[\"']?{identifier}{after}", ["licen", spdx], 4, 0.85),
+            Rule(label, rf"\blicen[cs]ed under (?:the )?{identifier}{after}", ["licen", spdx, "ed under "], 2, 0.9),
         ]
         for keyword, name in names.items():
+            # Both spellings, as in "MIT licence".
+            keyword, name = keyword.replace("license", "licen"), re.sub("license(?!s)", "licen[cs]e", name)
             rules += [Rule(label, rf"{grant}(?:{name}){after}", [keyword], 2, 0.95), Rule(label, rf"\b(?:{name}){after}", [keyword], 5, 0.8)]
     for label, start, rest in WORDINGS:
         rules.append(Rule(label, re.sub(r"([.()])", r"\\\1", start) + rest, [start], 2, 0.95))

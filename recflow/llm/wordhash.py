@@ -8,7 +8,8 @@ from functools import lru_cache
 import numpy as np
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+# Primes below 2 to the 31, so that products fit 64 bits, and a base for each.
+FIELDS = [(np.uint64(2_147_483_647), 1_103_515_245), (np.uint64(2_147_483_629), 1_664_525)]
 MIX = np.uint64(0xD6E8FEB86659FD93)
 # Bytes of text that are worked on at once; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
@@ -37,16 +38,26 @@ class Block:
         return np.diff(total[np.append(0, self.ends)])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of the bytes of each span."""
-        up, down = _powers(1 << int(len(self.data)).bit_length())
-        total = np.append(np.uint64(0), np.cumsum((self.data + np.uint64(1)) * up[:len(self.data)]))
-        return mixed((total[ends] - total[starts]) * down[starts])
-
-
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of :data:`BASE` and of its inverse modulo 2 to the 64."""
-    return tuple(np.cumprod(np.append(np.uint64(1), np.full(size - 1, base))) for base in (BASE, BASE_INVERSE))
+        """A hash of the bytes of each span: polynomials modulo two primes."""
+        both = np.zeros(len(starts), np.uint64)
+        for prime, base in FIELDS:
+            up, down = _powers(prime, base, 1 << int(len(self.data)).bit_length())
+            terms = up[:len(self.data)] * (self.data + np.uint64(1)) % prime
+            total = np.append(np.uint64(0), np.cumsum(terms))
+            both = (both << np.uint64(32)) + (total[ends] - total[starts]) % prime * down[starts] % prime
+        return mixed(both)
+
+
+@lru_cache(maxsize=4)
+def _powers(prime: np.uint64, base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` and of its inverse modulo ``prime``."""
+    found = []
+    for factor in (base, pow(base, -1, int(prime))):
+        powers = np.ones(1, np.uint64)
+        while len(powers) < size:
+            powers = np.concatenate([powers, powers * np.uint64(pow(factor, len(powers), int(prime))) % prime])
+        found.append(powers)
+    return tuple(found)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

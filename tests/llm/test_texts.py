@@ -54,6 +54,14 @@ def test_odd_texts_have_tokens(spark):
     assert encode_texts(rows.limit(0), vocabulary_path()).count() == 0
 
 
+def test_different_lines_have_different_hashes():
+    # Lines that agree in every hash modulo a power of two: a letter stands where the number of ones in its place is odd.
+    one = bytes(97 + place.bit_count() % 2 for place in range(4096))
+    other = bytes(195 - letter for letter in one)
+    found = count_block(Block([one + b"\n" + other, one + b"\n" + one]))
+    assert found["n_dup_lines"].tolist() == [0, 1]
+
+
 def brute_counts(text: str) -> tuple:
     words = [w for w in re.split("[\x20\x09-\x0D]+", text) if w]
     windows = Counter(zip(words, words[1:], words[2:]))
@@ -153,6 +161,13 @@ def test_bare_license_names_are_found(spark):
     assert license_labels(spark, list(texts)) == list(texts.values())
 
 
+def test_common_forms_of_license_names(spark):
+    forms = {'"license": "MIT"': "mit", "GPL-3.0-or-later": "gpl-3.0", "GPL-3.0-only": "gpl-3.0", "the MIT licence": "mit",
+             "GNU GPL version 3": "gpl-3.0", "GPLv2+": "gpl-2.0", "LGPL version 2.1": "lgpl-2.1", "a BSD license": "bsd", "new BSD license": "bsd-3-clause",
+             "licensed under MIT": "mit", "published by MIT": "", "GPL-3.0-orphan": "", "GPL 30": ""}
+    assert license_labels(spark, list(forms)) == list(forms.values())
+
+
 def test_license_names_are_found_across_lines_and_windows(spark):
     notices = ["licensed under the GNU General Public\nLicense v3", "/*\n * under the Mozilla\n *\tPublic  License,\r\n * v. 2.0 */"]
     assert license_labels(spark, notices) == ["gpl,gpl-3.0", "mpl-2.0"]
