@@ -20,6 +20,8 @@ NONE = np.iinfo(np.int64).max   # the key of a pair that doesn't merge
 KEPT_WORDS = 400_000
 MERGED_SYMBOLS = 1 << 16
 SENT_CHARACTERS = 1 << 21
+# So many words are merged together in arrays; fewer are faster one by one.
+WORDS_AT_ONCE = 8
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -44,7 +46,9 @@ class Tokenizer:
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.ranks = pairs[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in merges])
+        self.rank_of = dict(zip(pairs.tolist(), range(len(pairs))))
         self.known: dict[str, bytes] = {}
+        self.assigned: set[str] = set()
 
     def pieces(self, text: str) -> list[str]:
         """Special tokens as they are, and the words between them."""
@@ -52,10 +56,26 @@ class Tokenizer:
         for k, part in enumerate(self.split.split(text)):
             if k % 2:
                 found.append(part)
-            elif part:   # each capital sigma becomes the same letter, also at the end of a word
+            elif part.isascii() or self.known_characters(part):   # each capital sigma becomes the same letter, also at the end of a word
                 found += self.words.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+            else:
+                found += self.pieces_by_library(part)
         return found
 
+    def known_characters(self, text: str) -> bool:
+        """Whether Python's tables have all characters; of others they tell neither letters nor lower case."""
+        new = set(text) - self.assigned
+        self.assigned |= (found := {c for c in new if unicodedata.category(c) != "Cn"})
+        return len(found) == len(new)
+
+    def pieces_by_library(self, text: str) -> list[str]:
+        """The words of a text with characters that only the tokenizers library's own tables may have."""
+        from tokenizers import Regex, normalizers, pre_tokenizers
+
+        text = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str(text)
+        split = pre_tokenizers.Split(Regex(self.words.pattern), "removed", invert=True)
+        return [word for word, _ in split.pre_tokenize_str(text)]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         pieces = [self.pieces(text) for text in texts]
@@ -79,6 +99,10 @@ class Tokenizer:
         found: list[bytes] = [b""] * len(words)
         for width in np.unique(leaves).tolist():
             rows = np.flatnonzero(leaves == width)
+            if len(rows) < WORDS_AT_ONCE or width * WORDS_AT_ONCE > MERGED_SYMBOLS:
+                for row in rows.tolist():
+                    found[row] = self._merge_word(data[row], width)
+                continue
             for start in range(0, len(rows), max(1, MERGED_SYMBOLS // width)):
                 some = rows[start:start + max(1, MERGED_SYMBOLS // width)]
                 for row, ids in zip(some.tolist(), self._merge([data[r] for r in some.tolist()], sizes[some], width)):
@@ -135,6 +159,44 @@ class Tokenizer:
         flat, ends = ids[:, :width][left_over].astype("<u4").tobytes(), np.cumsum(left_over.sum(1)) * 4
         return [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
 
+    def _merge_word(self, data: bytes, width: int) -> bytes:
+        """The same for one word, with its tree in a plain list: a step in arrays takes as long for one word as for many."""
+        ids = self.first[0][np.frombuffer(data, np.uint8)].tolist()
+        ids[-1] = int(self.first[1][data[-1]])
+        size = len(ids)
+        after, before = [*range(1, size + 1)], [*range(-1, size - 1)]
+
+        def key(left: int, right: int) -> int:
+            rank = self.rank_of.get(ids[left] * self.width + ids[right])
+            return NONE if rank is None else rank * width + left
+
+        tree = [NONE] * width + [key(k, k + 1) for k in range(size - 1)] + [NONE] * (width - size + 1)
+        for node in range(width - 1, 0, -1):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+
+        def put(place: int, value: int) -> None:
+            node = place + width
+            tree[node] = value
+            while node > 1:
+                other = tree[node ^ 1]
+                value, node = value if value < other else other, node >> 1
+                if tree[node] == value:
+                    break
+                tree[node] = value
+
+        while tree[1] != NONE:
+            rank, at = divmod(tree[1], width)
+            gone = after[at]
+            right = after[at] = after[gone]
+            ids[at], ids[gone] = int(self.merged[rank]), -1
+            put(gone, NONE)
+            if right < size:
+                before[right] = at
+            put(at, key(at, right) if right < size else NONE)
+            if before[at] >= 0:
+                put(before[at], key(before[at], at))
+        return np.array([k for k in ids if k >= 0], "<u4").tobytes()
+
 
 def _byte_letters() -> list[str]:
     """The letter that stands for each byte: itself if it is visible Latin-1, else the next free one from U+0100."""

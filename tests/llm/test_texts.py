@@ -47,6 +47,20 @@ def test_tokens_equal_the_library(tokenizers, texts):
         assert ours.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+def test_tokens_of_every_character_equal_the_library(tokenizers):
+    ours, library = tokenizers
+    texts = [" ".join(f"a{chr(c)}b{chr(c)}" for c in range(start, start + 64) if not 0xD800 <= c < 0xE000)
+             for start in range(0, 0x110000, 64)]
+    for text, ids, want in zip(texts, ours.encode(texts), library.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(ids, "<u4").tolist() == want.ids, text
+
+
+def test_words_alone_and_together_have_the_same_tokens(tokenizers):
+    words = ["".join(part) for part in zip(*[iter("thereinandonceagainstationary" * 60)] * 29)]
+    words = [word[k:] + word[:k] for k, word in enumerate(words[:29])]
+    assert tokenizers[0].merge_words(words) == [tokenizers[0].merge_words([word])[0] for word in words]
+
+
 def test_odd_texts_have_tokens(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (None, "a"), (4, "a " * 100_000)], TEXT)
     got = {r.doc_id: (len(r.ids) // 4, r.decoded) for r in encode_texts(rows, vocabulary_path(), decode=True).collect()}
