@@ -1,4 +1,4 @@
-"""Benchmark passages in training documents: found by rare n-grams, scored by alignment."""
+"""Benchmark passages in training documents: found by n-grams, scored by alignment."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ from recflow.sources.staging import materialize
 
 SEED_WORDS = 5
 MIN_SIMILARITY = 0.8
-# An n-gram that occurs in at most this many documents is always looked up.
-RARE_DOCUMENTS = 1000
 MATCH, MISMATCH, GAP = 2, -1, 1
 # Characters of benchmark items that are sent to every executor at once; a larger benchmark takes more passes.
 ITEM_CHARACTERS = 8 << 20
@@ -37,11 +35,18 @@ def block_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return block.hashes(starts, ends), block.owner(starts)
 
 
-def block_seeds(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of all n-grams that lie within one text, and their hashes."""
-    found = phrases(words, SEED_WORDS)
-    whole = np.flatnonzero(owner[:len(found)] == owner[SEED_WORDS - 1:][:len(found)])
-    return whole, found[whole]
+def block_seeds(words: np.ndarray, owner: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Places, in order, of the n-grams that lie within one text and are seeds of ``items``, and their hashes."""
+    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for size in items.sizes:
+        found = phrases(words, size)
+        at = items.known(found)
+        at = at[owner[at] == owner[at + size - 1]]
+        places.append(at)
+        hashes.append(found[at])
+    place, found = np.concatenate(places), np.concatenate(hashes)
+    order = np.argsort(place, kind="stable")
+    return place[order], found[order]
 
 
 @dataclass
@@ -52,19 +57,22 @@ class Items:
     seeds: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    sizes: list[int]
 
     @classmethod
     def of(cls, rows: list[tuple]) -> Items:
         words = [block_words(Block([text]))[0] for text in lowered([text for _, text in rows])]
-        seeds = [phrases(w, SEED_WORDS) for w in words]
+        # An item with fewer words is its own seed.
+        seeds = [phrases(w, min(SEED_WORDS, len(w))) if len(w) else np.zeros(0, np.uint64) for w in words]
         sizes = [len(s) for s in seeds]
         items = cls([i for i, _ in rows], words, np.concatenate([*seeds, np.zeros(0, np.uint64)]),
-                    np.repeat(np.arange(len(rows)), sizes), np.concatenate([*map(np.arange, sizes), np.zeros(0, int)]).astype(int))
+                    np.repeat(np.arange(len(rows)), sizes), np.concatenate([*map(np.arange, sizes), np.zeros(0, int)]).astype(int),
+                    sorted({min(SEED_WORDS, len(w)) for w in words if len(w)}))
         return items.only(np.ones(len(items.seeds), bool))
 
     def only(self, kept: np.ndarray) -> Items:
         order = np.flatnonzero(kept)[np.argsort(self.seeds[kept], kind="stable")]
-        return Items(self.ids, self.words, self.seeds[order], self.item[order], self.place[order])
+        return Items(self.ids, self.words, self.seeds[order], self.item[order], self.place[order], self.sizes)
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         """Where in ``hashes`` there is a seed."""
@@ -73,8 +81,8 @@ class Items:
         some = np.flatnonzero(marks[hashes >> np.uint64(44)])
         return some[np.isin(hashes[some], self.seeds)]
 
-    def rarest(self, frequency: np.ndarray) -> Items:
-        """Drop each n-gram of over :data:`RARE_DOCUMENTS` documents that is more frequent than both of its neighbours in its item.
+    def rarest(self, frequency: np.ndarray, rare_documents: int) -> Items:
+        """Drop each n-gram of over ``rare_documents`` documents that is more frequent than both of its neighbours in its item.
 
         So common phrases are left out, but of any ``SEED_WORDS + 1`` words
         that a document shares with an item at least one n-gram is looked up.
@@ -84,7 +92,7 @@ class Items:
         below = np.append(False, (count[1:] > count[:-1]) & (item[1:] == item[:-1]))
         above = np.append((count[:-1] > count[1:]) & (item[1:] == item[:-1]), False)
         kept = np.empty(len(order), bool)
-        kept[order] = ~(below & above & (count > RARE_DOCUMENTS))
+        kept[order] = ~(below & above & (count > rare_documents))
         return self.only(kept)
 
 
@@ -126,18 +134,22 @@ def align_document(items: Items, words: np.ndarray, places: np.ndarray, seeds: n
         yield number, best[0] / (MATCH * len(wanted)), *best[1:]
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY,
+                            rare_documents: int | None = None) -> DataFrame:
     """``doc_id, item_id, similarity, first_word, last_word``: benchmark items that documents repeat.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.  An
-    item and a document that share a rare n-gram of five words are aligned,
+    item and a document that share an n-gram of five words are aligned,
     and ``similarity`` is the alignment's share of the score of an exact copy:
     about 0.85 if every tenth word was replaced.  Words are compared in lower
     case without punctuation and are numbered from 0.  There is one row for a
-    document and an item, with the best passage.  Null texts and items under
-    five words match nothing.
+    document and an item, with the best passage.  Shorter items are found
+    where all their words stand together.  Null texts and items without words match nothing.
 
-    Frequencies are counted over all documents.  A benchmark of over
+    With ``rare_documents``, n-grams that more documents have are left out if
+    both their neighbours in the item are rarer.  That saves alignments where a
+    benchmark is full of set phrases, but passages that share only such an n-gram are lost; None
+    looks up every n-gram.  Frequencies are counted over all documents.  A benchmark of over
     :data:`ITEM_CHARACTERS` is handled in parts, each with its own passes.
     """
     benchmark = benchmark.filter(F.col("text").isNotNull()).select("item_id", "text")
@@ -149,12 +161,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_similarit
     for part in range(parts):
         some = benchmark.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).select("item_id", F.col("text").cast("binary"))
         items = Items.of([(i, bytes(t)) for i, t in sorted(map(tuple, some.collect()), key=repr)])
-        passages = _search(texts, _rare_seeds(texts, items), min_similarity, schema)
+        if rare_documents is not None:
+            items = _rare_seeds(texts, items, rare_documents)
+        passages = _search(texts, items, min_similarity, schema)
         found = passages if found is None else found.union(passages)
     return found
 
 
-def _rare_seeds(texts: DataFrame, items: Items) -> Items:
+def _rare_seeds(texts: DataFrame, items: Items, rare_documents: int) -> Items:
     """Count in how many documents each seed occurs, and leave out common phrases."""
     shared = texts.sparkSession.sparkContext.broadcast(items)
 
@@ -163,9 +177,8 @@ def _rare_seeds(texts: DataFrame, items: Items) -> Items:
         for batch in batches:
             for _, block in blocks(lowered(batch.column("text").to_pylist())):
                 words, owner = block_words(block)
-                places, hashes = block_seeds(words, owner)
-                at = items.known(hashes)
-                pairs = np.unique(np.stack([hashes[at], owner[places[at]].astype(np.uint64)]), axis=1)
+                places, hashes = block_seeds(words, owner, items)
+                pairs = np.unique(np.stack([hashes, owner[places].astype(np.uint64)]), axis=1)
                 for seed in pairs[0].tolist():
                     total[seed] = total.get(seed, 0) + 1
         yield pa.RecordBatch.from_pydict({"seed": pa.array(np.array(list(total), np.uint64).view(np.int64)),
@@ -173,7 +186,7 @@ def _rare_seeds(texts: DataFrame, items: Items) -> Items:
 
     counts = texts.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).collect()
     known = {r.seed & 0xFFFFFFFFFFFFFFFF: r.n for r in counts}
-    return items.rarest(np.array([known.get(seed, 0) for seed in items.seeds.tolist()], np.int64))
+    return items.rarest(np.array([known.get(seed, 0) for seed in items.seeds.tolist()], np.int64), rare_documents)
 
 
 def _search(texts: DataFrame, items: Items, min_similarity: float, schema: str) -> DataFrame:
@@ -184,9 +197,7 @@ def _search(texts: DataFrame, items: Items, min_similarity: float, schema: str)
         for batch in batches:
             for first, block in blocks(lowered(batch.column("text").to_pylist())):
                 words, owner = block_words(block)
-                places, hashes = block_seeds(words, owner)
-                at = items.known(hashes)
-                places, hashes = places[at], hashes[at]
+                places, hashes = block_seeds(words, owner, items)
                 texts, starts = np.unique(owner[places], return_index=True)
                 rows, found = [], []
                 for text, here, seeds in zip(texts.tolist(), np.split(places, starts[1:]), np.split(hashes, starts[1:])):

@@ -17,7 +17,7 @@ SIZES = (1, 2, 3)        # characters in an n-gram
 # The model is fitted on this many different texts of each language, whole ones, and never on fewer than the minimum if there are more.
 DOCUMENTS_PER_LANGUAGE, MIN_DOCUMENTS = 600, 20
 EPOCHS, ALPHA, BETA, L1, L2 = 3, 0.3, 1.0, 0.002, 0.05
-BLOCK_CHARACTERS, BLOCK_TEXTS = 1 << 19, 256
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 19, 256
 UNDETERMINED = "und"
 
 
@@ -27,15 +27,43 @@ def _letters() -> np.ndarray:
     return np.array([ord(c.lower()[0]) if (c := chr(k)).isalpha() else 0 for k in range(0x110000)], np.uint32)
 
 
-def text_blocks(texts: list[bytes | None]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """For blocks of texts: the feature of each n-gram size at each letter, and the texts' ends."""
+def text_blocks(texts: list[bytes | None]) -> Iterator[tuple[int, list[np.ndarray], np.ndarray]]:
+    """For blocks of texts: the number of the first, the feature of each n-gram size at each letter, and the texts' ends.
+
+    A text longer than a block comes in several ones of its own.
+    """
     start = size = 0
     for k, text in enumerate([*texts, None]):
-        if k == len(texts) or k - start == BLOCK_TEXTS or size > BLOCK_CHARACTERS:
+        long = text is not None and len(text) > BLOCK_BYTES
+        if k == len(texts) or k - start == BLOCK_TEXTS or size > BLOCK_BYTES or long:
             if k > start:
-                yield _features([(t or b"").decode("utf-8", "replace") for t in texts[start:k]])
+                yield start, *_features([(t or b"").decode("utf-8", "replace") for t in texts[start:k]])
             start, size = k, 0
-        size += len(text or b"")
+        if long:
+            for features in _long_text(text):
+                yield k, features, np.array([len(features[0])])
+            start = k + 1
+        else:
+            size += len(text or b"")
+
+
+def _long_text(text: bytes) -> Iterator[list[np.ndarray]]:
+    """Features of one text, piece by piece; each piece is read with the characters next to it."""
+    def boundary(at: int) -> int:
+        """The start of the character at a byte; it has four bytes at most."""
+        at = min(max(at, 0), len(text))
+        return next((k for k in range(at, max(at - 4, 0), -1) if k == len(text) or text[k] & 0xC0 != 0x80), max(at - 3, 0))
+
+    low = 0
+    while low < len(text):
+        high = boundary(low + BLOCK_BYTES)
+        before, after = boundary(low - 1), high + 1
+        while after < min(high + 4, len(text)) and text[after] & 0xC0 == 0x80:
+            after += 1
+        features, _ = _features([text[before:after].decode("utf-8", "replace")])
+        first, last = int(low > 0), len(features[0]) - 2 - int(high < len(text))
+        yield [f[first:last] for f in features]
+        low = high
 
 
 def _features(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -58,13 +86,12 @@ class LanguageModel:
 
     def probabilities(self, texts: list[bytes | None]) -> np.ndarray:
         """A row for each text, with the calibrated probability of each language."""
-        found = [np.zeros((0, len(self.languages)))]
-        for features, ends in text_blocks(texts):
-            total = sum(self.weights[f] for f in features)
-            starts = np.append(0, ends[:-1])
-            letters = np.add.reduceat(features[0] > 0, starts, dtype=np.int64)
-            found.append(np.add.reduceat(total, starts, axis=0) / np.maximum(letters, 1)[:, None])
-        return softmax(np.concatenate(found) / self.temperature)
+        found, letters = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1), np.int64)
+        for first, features, ends in text_blocks(texts):
+            some, starts = slice(first, first + len(ends)), np.append(0, ends[:-1])
+            found[some] += np.add.reduceat(sum(self.weights[f] for f in features), starts, axis=0)
+            letters[some, 0] += np.add.reduceat(features[0] > 0, starts, dtype=np.int64)
+        return softmax(found / np.maximum(letters, 1) / self.temperature)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -77,12 +104,17 @@ def document_frequencies(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for features, ends in text_blocks(batch.column("text").to_pylist()):
+            number, last = -1, np.zeros(BUCKETS, bool)      # what the text that came last has
+            for first, features, ends in text_blocks(batch.column("text").to_pylist()):
                 owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-                seen = np.zeros(len(ends) * BUCKETS, bool)
+                seen = np.zeros((len(ends), BUCKETS), bool)
                 for feature in features:
-                    seen[owner * BUCKETS + feature] = True
-                total += seen.reshape(len(ends), BUCKETS).sum(0)
+                    seen.reshape(-1)[owner * BUCKETS + feature] = True
+                total += seen.sum(0)
+                if first == number:     # another piece of it
+                    total -= seen[0] & last
+                    seen[0] |= last
+                number, last = first + len(ends) - 1, seen[-1]
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"feature": pa.array(some, pa.int32()), "n": pa.array(total[some], pa.int64())})
 
@@ -123,12 +155,14 @@ def fit_language_model(docs: DataFrame, documents_per_language: int = DOCUMENTS_
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, text, chance in zip(*(batch.column(name).to_pylist() for name in ("lang", "text", "chance"))):
-                for features, _ in text_blocks([text]):
-                    index, n = np.unique(np.concatenate(features), return_counts=True)
-                    index, n = index[index > 0], n[index > 0]
-                    values = n / max(1, (features[0] > 0).sum())
-                    yield pa.RecordBatch.from_pydict({"lang": [lang], "chance": [chance], "features": [index.astype("<i4").tobytes()],
-                                                      "shares": [values.astype("<f4").tobytes()]})
+                n, letters = np.zeros(BUCKETS, np.int64), 0
+                for _, features, _ in text_blocks([text]):
+                    n += sum(np.bincount(f, minlength=BUCKETS) for f in features)
+                    letters += int((features[0] > 0).sum())
+                index = np.flatnonzero(n[1:]) + 1
+                values = n[index] / max(1, letters)
+                yield pa.RecordBatch.from_pydict({"lang": [lang], "chance": [chance], "features": [index.astype("<i4").tobytes()],
+                                                  "shares": [values.astype("<f4").tobytes()]})
 
     sample = known.filter(chance < share).select("lang", F.col("text").cast("binary").alias("text"), chance.alias("chance")).distinct() \
         .mapInArrow(count, "lang string, chance double, features binary, shares binary").toPandas()

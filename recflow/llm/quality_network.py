@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STRIDE = 8                      # a filter sees two strides of bytes and moves by one
@@ -17,6 +17,8 @@ DOCUMENTS_PER_LABEL = 1600      # the network is fitted on about this many docum
 EPOCHS, BATCH, RATE, DECAY = 20, 32, 0.01, 1e-4
 EXCERPTS = 0.3                  # share of the texts of which an epoch sees only a short part
 PORTION_BYTES = 1 << 18         # of texts that are worked on at once
+# The examples of a label have at most SAMPLE_BYTES together, and none has more than EXAMPLE_BYTES.
+SAMPLE_BYTES, EXAMPLE_BYTES = 64 << 20, 1 << 20
 
 
 def blocks_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,25 +40,50 @@ class Network:
 
     def forward(self, texts: list[bytes]) -> tuple[np.ndarray, dict]:
         """The logit of each text, and what :meth:`gradients` needs."""
-        p = self.parts
         data, counts = blocks_of(texts)
+        seen, found = self.filtered(data, np.cumsum(counts))
+        state = self.combined(found.max(1), counts)
+        return state["logits"], state | {"data": data, "seen": seen, "found": found, "counts": counts}
+
+    def filtered(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The embedded bytes of each stride, and the answer of each filter at each place of a block; ``ends`` count blocks."""
+        p = self.parts
         seen = p["bytes"][data].reshape(-1, STRIDE * EMBEDDING)
         found = seen @ p["first"]
         found[:-1] += seen[1:] @ p["second"]
-        found[np.cumsum(counts) * PLACES - 1] = -np.inf   # padding, and the start of the next text
-        found = found.reshape(-1, PLACES, FILTERS)
-        pooled = np.maximum(found.max(1) + p["filter_bias"], 0)
+        found[ends * PLACES - 1] = -np.inf   # padding, and the start of the next text
+        return seen, found.reshape(-1, PLACES, FILTERS)
+
+    def combined(self, found: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """The logit of each text and the steps to it, from the strongest answer of each filter in each block."""
+        p = self.parts
+        pooled = np.maximum(found + p["filter_bias"], 0)
         starts = np.append(0, np.cumsum(counts)[:-1])
         last = np.repeat(starts + counts - 1, counts)
         after = np.minimum(np.arange(len(pooled)) + 1, last)
         chunks = np.maximum(pooled, pooled[after])
         merged = np.hstack([np.add.reduceat(chunks, starts) / counts[:, None], np.maximum.reduceat(chunks, starts)])
         hidden = np.maximum(merged @ p["hidden"] + p["hidden_bias"], 0)
-        return hidden @ p["out"] + p["out_bias"], locals()
+        return {"pooled": pooled, "after": after, "chunks": chunks, "merged": merged, "hidden": hidden,
+                "logits": hidden @ p["out"] + p["out_bias"]}
+
+    def long_text(self, text: bytes) -> np.ndarray:
+        """The logit of one text of any length, whose filters are applied piece by piece."""
+        (data, counts), found = blocks_of([text]), []
+        for low in range(0, len(data), PORTION_BYTES):
+            part = data[low:low + PORTION_BYTES + BLOCK]     # with the next block, which the last place reaches into
+            blocks = len(part) // BLOCK
+            answers = self.filtered(part, np.array([blocks]))[1].max(1)
+            found.append(answers[:PORTION_BYTES // BLOCK])
+        return self.combined(np.concatenate(found), counts)["logits"]
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability of label 1 for each text."""
-        found = [np.zeros(0), *(self.forward(texts[part])[0] for part in portions(texts))]
+        found = [np.zeros(0)]
+        for part in portions(texts):
+            short = texts[part] if len(texts[part.stop - 1]) <= PORTION_BYTES else texts[part][:-1]
+            found += [self.forward(short)[0]] if short else []
+            found += map(self.long_text, texts[part][len(short):])
         return 1 / (1 + np.exp(-np.concatenate(found).astype(float).clip(-500, 500)))
 
     def gradients(self, s: dict, error: np.ndarray) -> dict[str, np.ndarray]:
@@ -131,7 +158,8 @@ def fit_quality_network(docs: DataFrame, labels: DataFrame,
     """Learn from ``docs`` (``doc_id, text``) with ``labels`` (``doc_id, quality``: 0 or 1); other rows are ignored.
 
     The sample has about ``documents_per_label`` documents of each label,
-    chosen by a hash of their id.  The labels are joined to ids alone, and
+    chosen by a hash of their id, and at most :data:`SAMPLE_BYTES` of texts up
+    to :data:`EXAMPLE_BYTES`, so that it fits the driver.  The labels are joined to ids alone, and
     only the chosen ids, a bounded number, go to the texts.  Without both
     labels the network stays undecided.
     """
@@ -145,8 +173,10 @@ def fit_quality_network(docs: DataFrame, labels: DataFrame,
 
     share = F.when(F.col("quality") == 1, documents_per_label / sizes[1]).otherwise(documents_per_label / sizes[0])
     chosen = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) < share)
-    sample = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter(F.col("text").isNotNull()) \
-        .join(F.broadcast(chosen), "doc_id").select("quality", "text").toPandas()
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).filter(F.length("text") <= EXAMPLE_BYTES)
+    by_chance = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), F.xxhash64("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").withColumn("bytes", F.sum(F.length("text")).over(by_chance)) \
+        .filter(F.col("bytes") <= SAMPLE_BYTES).select("quality", "text").toPandas()
     rows = sorted(zip(sample["text"].map(bytes), sample["quality"]))
     network.fit([text for text, _ in rows], np.array([label for _, label in rows], float))
     return network

@@ -43,7 +43,7 @@ def write_packages(pages: DataFrame, folder: str, revisit_from: int = 0) -> Data
 
     Of records with equal payloads of ``revisit_from`` bytes or more, that with
     the smallest ``page_id`` is a response and the others are revisits of it.
-    A null html is an empty payload.  A page without id becomes a revisit if
+    A null html is an empty payload.  Repeated rows of that smallest id are responses too.  A page without id becomes a revisit if
     its payload has a response with an id, and a response if not.
 
     Each attempt of a task writes packages under new names, and only those of

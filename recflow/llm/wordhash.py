@@ -13,6 +13,8 @@ FIELDS = [(np.uint64(2_147_483_647), 1_103_515_245), (np.uint64(2_147_483_629),
 MIX = np.uint64(0xD6E8FEB86659FD93)
 # Bytes of text that are worked on at once; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 20
+# Bytes of a block that are hashed at once.
+PIECE_BYTES = 1 << 18
 
 
 class Block:
@@ -34,17 +36,26 @@ class Block:
 
     def sums(self, table: np.ndarray) -> np.ndarray:
         """For each text the sum of what ``table`` has for its bytes."""
-        total = np.append(0, np.cumsum(table[self.data], dtype=np.int64))
-        return np.diff(total[np.append(0, self.ends)])
+        return np.add.reduceat(table[self.data], np.append(0, self.ends[:-1]), dtype=np.int64)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A hash of the bytes of each span: polynomials modulo two primes."""
+        """A hash of the bytes of each span (in order, none in another): polynomials modulo two primes."""
         both = np.zeros(len(starts), np.uint64)
         for prime, base in FIELDS:
-            up, down = _powers(prime, base, 1 << int(len(self.data)).bit_length())
-            terms = up[:len(self.data)] * (self.data + np.uint64(1)) % prime
-            total = np.append(np.uint64(0), np.cumsum(terms))
-            both = (both << np.uint64(32)) + (total[ends] - total[starts]) % prime * down[starts] % prime
+            up, down = _powers(prime, base, PIECE_BYTES)
+            before, until, scale = np.zeros((3, len(starts)), np.uint64)
+            carry = np.uint64(0)
+            for low in range(0, len(self.data), PIECE_BYTES):
+                part = self.data[low:low + PIECE_BYTES]
+                shift, back = (np.uint64(pow(base, power, int(prime))) for power in (low, -low))
+                terms = up[:len(part)] * (part + np.uint64(1)) % prime * shift % prime
+                total = np.append(carry, carry + np.cumsum(terms))
+                some = slice(*np.searchsorted(starts, [low, low + len(part)]))
+                before[some], scale[some] = total[starts[some] - low] % prime, down[starts[some] - low] * back % prime
+                some = slice(*np.searchsorted(ends, [low, low + len(part)]))
+                until[some] = total[ends[some] - low] % prime
+                carry = total[-1] % prime
+            both = (both << np.uint64(32)) + (until + prime - before) % prime * scale % prime
         return mixed(both)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
 import corpus_pipeline
-from recflow.llm import languages, queries
+from recflow.llm import languages, quality_network, queries, wordhash
 from recflow.llm.bpe import Tokenizer, encode_texts, vocabulary_path
 from recflow.llm.decontamination import align, drop_contaminated, find_benchmark_passages
 from recflow.llm.isolation import judge_quality
@@ -23,7 +24,7 @@ from recflow.llm.languages import fit_language_model, identify_language
 from recflow.llm.licenses import MARGIN, anchors, scan_licenses, signature_rules
 from recflow.llm.quality_network import Network, fit_quality_network, quality_score
 from recflow.llm.sharding import assign_shards
-from recflow.llm.text_statistics import COUNTS, count_block
+from recflow.llm.text_statistics import COUNTS, IN_WORD, count_block
 from recflow.llm.wordhash import Block
 
 TEXT = "doc_id long, text string"
@@ -104,14 +105,14 @@ def test_anomalies_on_odd_tables(spark):
 def test_edited_benchmark_passages_are_found(spark):
     pick = random.Random(4)
     words = [f"w{k}" for k in range(2000)]
-    items = [(k, " ".join(pick.choices(words, k=40))) for k in range(20)] + [(98, None), (99, "too short")]
+    items = [(k, " ".join(pick.choices(words, k=40))) for k in range(20)] + [(98, None), (99, "too short"), (100, "?")]
     edited = items[3][1].split()
     edited[9], edited[30] = "other", "words"
     rest = lambda: " ".join(pick.choices(words, k=300))
     docs = [(1, f"{rest()} {items[2][1].upper().replace(' ', ', ')} {rest()}"), (2, f"{rest()}\n{' '.join(edited)}"), (3, rest()), (4, None),
-            (5, " ".join(items[5][1].split()[:20])), (6, f"{items[6][1]} {items[7][1]} {items[6][1]}"), (7, "too short")]
+            (5, " ".join(items[5][1].split()[:20])), (6, f"{items[6][1]} {items[7][1]} {items[6][1]}"), (7, "Too short?"), (8, "too long, or short")]
     found = find_benchmark_passages(spark.createDataFrame(docs, TEXT), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(1, 2), (2, 3), (6, 6), (6, 7)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 2), (2, 3), (6, 6), (6, 7), (7, 99)}
     exact = next(r for r in found if r.doc_id == 1)
     assert (exact.similarity, exact.first_word, exact.last_word) == (1.0, 300, 339)
 
@@ -123,6 +124,71 @@ def test_a_passage_that_shares_only_runs_of_five_words_is_found(spark):
     assert [(r.doc_id, r.item_id, round(r.similarity, 2)) for r in found.collect()] == [(1, 7, 0.92)]
 
 
+def test_passages_equal_the_alignment_of_all_pairs(spark):
+    pick = random.Random(8)
+    items = [[f"w{pick.randrange(60)}" for _ in range(size)] for size in (3, 12, 20, 35)]
+    texts = []
+    for number in range(60):
+        words = [f"w{pick.randrange(60)}" for _ in range(30)]
+        copied = list(items[number % 4])
+        for _ in range(number % 3 if len(copied) > 10 else 0):
+            copied[pick.randrange(len(copied))] = "edited"
+        texts.append(words + copied + words[:5])
+    found = find_benchmark_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], TEXT),
+                                    spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"))
+    seeds = lambda words, size: {tuple(words[k:k + size]) for k in range(len(words) - size + 1)}
+    want = {}
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            share = align(np.array(item), np.array(text))[0] / (2 * len(item))
+            if share >= 0.8 and seeds(item, min(5, len(item))) & seeds(text, min(5, len(item))):
+                want[doc_id, item_id] = share
+    assert {(r.doc_id, r.item_id): r.similarity for r in found.collect()} == want and len(want) >= 45
+
+
+def test_common_phrases_are_left_out_only_on_demand(spark):
+    item = "one two three four five six seven eight"
+    docs = spark.createDataFrame([(k, item if k < 3 else "two three four five six") for k in range(9)], TEXT)
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    for rare in (None, 3):
+        found = find_benchmark_passages(docs, benchmark, min_similarity=0.6, rare_documents=rare)
+        assert found.count() == (9 if rare is None else 3)
+
+
+def test_a_long_text_counts_the_same_in_pieces(monkeypatch):
+    pick = random.Random(2)
+    words = ["".join(pick.choices("abcßé한🙂 ", k=9)) for _ in range(900)]
+    texts = [" ".join(pick.choices(words, k=size)).encode() for size in (20, 3000, 5, 700)]
+    texts[2:2] = [b"", b"\n".join(texts[:2] * 2)]
+    model = languages.LanguageModel(["x", "y"], np.random.default_rng(1).normal(0, 9, (languages.BUCKETS, 2)).astype("f4"))
+    network = quality_network.Network()
+
+    def results() -> tuple:
+        return (model.probabilities(texts), network.scores(texts), Block(texts).hashes(*Block(texts).spans(IN_WORD)))
+
+    whole = results()
+    monkeypatch.setattr(languages, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(quality_network, "PORTION_BYTES", 1024)
+    monkeypatch.setattr(wordhash, "PIECE_BYTES", 1000)
+    for one, other in zip(whole, results()):
+        np.testing.assert_allclose(one, other, rtol=1e-4, atol=1e-5)
+    assert (whole[2] == results()[2]).all()
+
+
+@pytest.mark.parametrize("score", [
+    lambda text: languages.LanguageModel(["x"], np.ones((languages.BUCKETS, 1), "f4")).probabilities([text]),
+    lambda text: quality_network.Network().scores([text]),
+    lambda text: count_block(Block([text])),
+])
+def test_a_text_of_50_mb_takes_bounded_memory(score):
+    text = b"some words and others stand here, 12 of them in a line\n" * 900_000
+    tracemalloc.start()
+    score(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * len(text)
+
+
 def test_clean_documents_stay_when_another_has_their_id(spark):
     item = "the quick brown fox jumps over the lazy dog near the old mill"
     rows = [(1, item, "a"), (1, "a clean text of its own", "b"), (None, f"see {item}", "c"), (None, None, "d"), (2, "", None)]
