@@ -23,7 +23,11 @@ LANGUAGE_SCORE, QUALITY_SCORE = 0.5, 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or of no clear language."""
+    """Drop documents without letters or of no clear language.
+
+    So null and empty texts go.  A null ``lang`` is not learned from, and
+    without any ``lang`` no language is clear, so nothing stays.
+    """
     model = fit_language_model(docs.select("text", "lang"))
     found = docs.select("*", identify_language(F.col("text"), model, spark).alias("language found"))
     kept = (F.col("language found.lang_pred") != UNDETERMINED) & (F.col("language found.score") >= LANGUAGE_SCORE)
@@ -31,18 +35,28 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that look like those labelled as bad."""
+    """Drop documents that look like those labelled as bad.
+
+    A null text counts as empty.  Without labels of both kinds every document
+    scores 0.5 and stays.
+    """
     network = fit_quality_network(docs, read_table(spark, sf_dir, "labels"))
     return docs.filter(quality_score(F.col("text"), network, spark) >= QUALITY_SCORE)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates.
+
+    Null, empty and blank texts are near duplicates of each other.  Repeated rows are too, also those without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item."""
+    """Drop documents that repeat a benchmark item.
+
+    Null texts repeat nothing, and an empty benchmark drops nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -66,7 +80,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens of all documents that pass every stage."""
+    """The tokens of all documents that pass every stage; none for an empty table."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name.replace(" ", "_"))
