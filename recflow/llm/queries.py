@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recflow.llm.bpe import encode_texts, vocabulary_path
 from recflow.llm.decontamination import find_benchmark_passages
 from recflow.llm.isolation import judge_quality
-from recflow.llm.languages import fit_language_model, identify_language
+from recflow.llm.languages import UNDETERMINED, fit_language_model, identify_language
 from recflow.llm.licenses import scan_licenses
 from recflow.llm.periodic import find_repeating_stretches
 from recflow.llm.quality_network import fit_quality_network, quality_score
@@ -59,6 +59,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
+def language_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents and their bytes per predicted language and source, to plan how often to sample each.
+
+    Texts that are null or have no letter have no language.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.select("text", "lang"))
+    found = identify_language(F.col("text"), model, spark)["lang_pred"]
+    return docs.select(F.nullif(found, F.lit(UNDETERMINED)).alias("language"), "source", F.octet_length("text").alias("size")) \
+        .groupBy("language", "source").agg(F.count(F.lit(1)).alias("n_documents"), F.coalesce(F.sum("size"), F.lit(0)).alias("n_bytes"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents into shards whose numbers of rows differ by one at most."""
     return assign_shards(read_table(spark, data_dir, "documents"), SHARDS) \

@@ -338,3 +338,17 @@ def test_digests_are_of_the_tokens(spark, small_dir, tokenizers):
     row = queries.token_round_trip(spark, small_dir).filter(F.col("doc_id") == text.doc_id).first()
     ids = np.array(tokenizers[1].encode(text.text, add_special_tokens=False).ids, "<u4")
     assert (row.n_tokens, row.ids_sha256) == (len(ids), hashlib.sha256(ids.tobytes()).hexdigest())
+
+
+def test_the_language_mix_counts_every_document(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("source", "text", "lang").collect()
+    mix = queries.language_mix(spark, small_dir).collect()
+    for value, size in (("n_documents", lambda text: 1), ("n_bytes", lambda text: len((text or "").encode()))):
+        found, want = Counter(), Counter()
+        for row in mix:
+            found[row.source] += row[value]
+        for row in docs:
+            want[row.source] += size(row.text)
+        assert found == want
+    for lang, count in Counter(row.lang for row in docs).items():
+        assert abs(sum(row.n_documents for row in mix if row.language == lang) - count) <= 0.05 * len(docs)
