@@ -50,6 +50,10 @@ class Layout:
     def models(self) -> str:
         return f"{self.root}/model"
 
+    @property
+    def vectors(self) -> str:
+        return f"{self.root}/views/vectors"
+
     @property
     def training_runs(self) -> str:
         return f"{self.root}/model/runs"

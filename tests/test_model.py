@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from recflow.plans.evaluation import TEST_DAY, promote_model
+from recflow.plans.layout import Layout
 from recflow.plans.training import NothingScored, dot, evaluate_rmse, fit_als, model_factors, predict
+from recflow.sources import snapshots
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +55,28 @@ def test_cold_rows_are_dropped_and_empty_evaluation_fails(spark, planted):
     assert predict(model, cold).count() == 0
     with pytest.raises(NothingScored):
         evaluate_rmse(predict(model, cold))
+
+
+def test_only_a_better_model_is_published(spark, tmp_path):
+    start = int(TEST_DAY.timestamp() * 1000)
+    # Made-up tastes: even users like even movies, odd ones like odd movies.
+    rows = [(u, m, 5.0 if (u + m) % 2 == 0 else 1.0, start + (7 if (u * 3 + m) % 5 == 0 else -7)) for u in range(20) for m in range(20)]
+    rows += [(1, 1, 1.0, None), (1, 1, 1.0, start + 86_400_000), (99, 1, 1.0, start)]
+    ratings = spark.createDataFrame(rows, "user_id int, movie_id int, rating float, timestamp long")
+    tested = sum(start <= t < start + 86_400_000 for *_, t in rows if t) - 1
+    layout = Layout(str(tmp_path))
+
+    def publish(value):
+        known = [(kind, k, value(k)) for kind in ("user", "movie") for k in range(20)]
+        snapshots.publish(spark.createDataFrame(known, "kind string, id int, features array<float>"), layout.vectors)
+        return {r.model: r for r in promote_model(ratings, layout).collect()}
+
+    worse = publish(lambda k: [0.0, 0.0])
+    assert worse["new"].published and not worse["stored"].published and worse["stored"].n == worse["new"].n == tested
+    assert len(snapshots.read_latest(spark, layout.vectors).first().features) == 10
+    right = publish(lambda k: [5 ** 0.5, 0.0] if k % 2 == 0 else [1 / 5 ** 0.5, (5 - 1 / 5) ** 0.5])
+    assert right["stored"].published and right["stored"].rmse < 1e-3
+    assert len(snapshots.read_latest(spark, layout.vectors).first().features) == 2
+    with pytest.raises(NothingScored):
+        promote_model(ratings.filter(F.col("timestamp") < start), layout)
+    assert len(snapshots.read_latest(spark, layout.vectors).first().features) == 2
