@@ -9,6 +9,7 @@ from recflow.llm.bpe import encode_texts, vocabulary_path
 from recflow.llm.decontamination import find_benchmark_passages
 from recflow.llm.isolation import judge_quality
 from recflow.llm.languages import UNDETERMINED, fit_language_model, identify_language
+from recflow.llm.leaks import report_leaks
 from recflow.llm.licenses import scan_licenses
 from recflow.llm.periodic import find_repeating_stretches
 from recflow.llm.quality_network import fit_quality_network, quality_score
@@ -99,6 +100,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_benchmark_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents repeat each benchmark item or quiz question, and how closely, to decide which to retire."""
+    def texts(key: str, *tables: str) -> DataFrame:
+        first, second = (read_table(spark, data_dir, table).select(key, "text") for table in tables)
+        return first.union(second)
+    return report_leaks(texts("doc_id", "documents", "quiz_documents"), texts("item_id", "benchmark", "quiz_items"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document; the digests tell whether two runs agree on every token."""
     encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary_path(tokenizer_dir), decode=True)
