@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from recflow.sources.staging import materialize
 
 SEQUENCE_WORDS = 5
 MIN_CLOSENESS = 0.5
-# Up to this many sequences of benchmark items go to every executor (about 100 MB); more are joined by a shuffle.
+# Up to this many sequences of benchmark items go to every executor (about 50 MB); more are joined by a shuffle.
 BROADCAST_SEQUENCES = 500_000
 
 
@@ -18,24 +20,22 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
 
 
-def sequences(found: Column, size: int) -> Column:
-    """Every run of ``size`` consecutive words, joined by blanks; none if there are fewer words."""
-    def runs(all_words: Column) -> Column:
-        last = F.size(all_words) - size
-        return F.when(last >= 0, F.transform(
-            F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-            lambda at: F.concat_ws(" ", *(F.get(all_words, at + k) for k in range(size))))).otherwise(F.array().cast("array<string>"))
-    # The outer transform finds the words once a text; without it, they would be found again for every run.
-    return F.transform(F.array(found), runs)[0]
+def sequences(text: Column, sizes: Iterable[int]) -> Column:
+    """A 64-bit hash of every run of consecutive words, for runs of each of ``sizes`` words."""
+    def runs(hashes: Column, size: int) -> Column:
+        last = F.size(hashes) - size
+        starts = F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.xxhash64(*(F.get(hashes, at + k) for k in range(size))))
+    # The outer transform hashes the words once a text; without it, they would be hashed again for every run.
+    return F.transform(F.array(F.transform(words(text), lambda word: F.xxhash64(word))),
+                       lambda hashes: F.concat(*(runs(hashes, size) for size in sizes)))[0]
 
 
 def item_sequences(items: DataFrame) -> DataFrame:
     """``item_id, size, sequence, n_sequences``: the distinct sequences of each item; an item of fewer words is one sequence."""
-    found = items.select("item_id", words(F.col("text")).alias("words")).filter(F.size("words") > 0)
-    short = F.size("words") < SEQUENCE_WORDS
-    distinct = found.select("item_id", F.when(short, F.size("words")).otherwise(SEQUENCE_WORDS).alias("size"),
-                            F.explode(F.when(short, F.array(F.array_join("words", " ")))
-                                      .otherwise(sequences(F.col("words"), SEQUENCE_WORDS))).alias("sequence")).distinct()
+    text, size = F.col("text"), F.least(F.size(words(F.col("text"))), F.lit(SEQUENCE_WORDS))
+    found = F.coalesce(*(F.when(size == n, sequences(text, [n])) for n in range(1, SEQUENCE_WORDS + 1)))
+    distinct = items.select("item_id", size.alias("size"), F.explode(found).alias("sequence")).distinct()
     per_item = distinct.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_sequences")).withColumnRenamed("item_id", "id")
     return distinct.join(per_item, F.col("item_id").eqNullSafe(F.col("id"))).drop("id")
 
@@ -48,16 +48,17 @@ def report_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     a half, ``n_full`` contain all sequences, and ``closest`` is the greatest
     closeness of any document.
 
-    Null and empty texts match nothing.  Each row of ``docs`` counts, also a
-    repeated one.  Rows of ``items`` with the same id are one item with the
-    sequences of all of them; a null id is an id like any other.
+    Sequences are compared by 64-bit hashes.  Null and empty texts match
+    nothing.  Each row of ``docs`` counts, also a repeated one.  Rows of
+    ``items`` with the same id are one item with the sequences of all of
+    them; a null id is an id like any other.
     """
     wanted = materialize(item_sequences(items), "item_sequences")
     sizes = {row["size"]: row["count"] for row in wanted.groupBy("size").count().collect()}
     side = F.broadcast(wanted) if sum(sizes.values()) <= BROADCAST_SEQUENCES else wanted
-    runs = [sequences(words(F.col("text")), size) for size in sorted(sizes)]
+    found = sequences(F.col("text"), sorted(sizes)) if sizes else F.array().cast("array<long>")
     in_docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
-                          F.explode(F.array_distinct(F.concat(*runs)) if runs else F.array().cast("array<string>")).alias("sequence"))
+                          F.explode(F.array_distinct(found)).alias("sequence"))
     # A document has each sequence once, so a count above one tells how often the same row occurs.
     shared = in_docs.join(side, "sequence") \
         .groupBy("doc_id", "text_hash", "item_id", "n_sequences", "sequence").agg(F.count(F.lit(1)).alias("copies")) \
