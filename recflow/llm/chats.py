@@ -161,6 +161,9 @@ def digest_conversations(records: DataFrame) -> DataFrame:
 
     Returns ``conv_id, n_turns, turns_sha256`` (of role, line break, text and line break of each turn),
     ``loss_chars, loss_sha256`` (of the learned texts) and ``formatted_chars``.
+
+    The parts of a conversation must follow each other in one partition, as they do there.  Order a
+    stored copy again first: ``records.repartition("conv_id").sortWithinPartitions("conv_id", "part")``.
     """
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
 

@@ -49,6 +49,8 @@ def test_conversations_equal_a_plain_version(spark, monkeypatch, record_bytes, s
         assert found.turns_sha256 == hashlib.sha256("".join(f"{r or ''}\n{t or ''}\n" for _, r, t in turns).encode()).hexdigest()
         assert (found.n_turns, found.loss_chars, found.formatted_chars) == (len(turns), len(said), len(formatted))
         assert found.loss_sha256 == hashlib.sha256(said.encode()).hexdigest()
+    mixed = records.repartition(5).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    assert {row.conv_id: row for row in digest_conversations(mixed).collect()} == digests
 
 
 def test_no_turns_and_long_texts(spark):
