@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copyreg
 import struct
 import zlib
 from typing import NamedTuple
@@ -13,6 +14,8 @@ END64_LOCATOR = struct.Struct("<4sLQL")   # where the ZIP64 end record is
 END64 = struct.Struct("<4sQ2H2L4Q")       # ZIP64 end of the central directory
 ENTRY = struct.Struct("<4s6H3L5H2L")      # one member in the central directory
 LOCAL = struct.Struct("<4s5H3L2H")        # header in front of a member's data
+# Functions that are sent to executors take these along.
+copyreg.pickle(struct.Struct, lambda layout: (struct.Struct, (layout.format,)))
 FULL_32, FULL_16, ZIP64_EXTRA = 0xFFFFFFFF, 0xFFFF, 1
 STORED, DEFLATED = 0, 8
 
