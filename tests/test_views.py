@@ -97,6 +97,14 @@ def test_pane_statistics_equal_direct_windows(spark):
     assert rounded[0].exceptAll(rounded[1]).count() == 0 and rounded[1].exceptAll(rounded[0]).count() == 0
 
 
+def test_windows_are_not_shuffled(spark):
+    events = spark.range(100).select(F.col("id").cast("int").alias("movie_id"), F.lit(3.0).alias("rating"),
+                                     F.timestamp_seconds(F.col("id") * 40).alias("event_time"))
+    plan = pane_window_statistics(events)._jdf.queryExecution().sparkPlan().toString()
+    # From the result down: panes become windows only after they were grouped for the last time.
+    assert "Generate explode(sequence(at" in plan.split("Window")[0] and "Aggregate" not in plan.split("Window")[0]
+
+
 def test_state_store_default_leaves_a_chosen_store_alone(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)
