@@ -103,6 +103,14 @@ def test_leaderboards_equal_the_batch_answer(spark, tmp_path, topic):
     assert found == sorted(map(tuple, want.collect())) and max(row[2] for row in found) == 10
 
 
+def test_leaderboards_do_not_read_back_all_windows(spark, tmp_path, topic, monkeypatch):
+    writer = LeaderboardWriter(speed_store(f"{tmp_path}/speed"), leaderboard_store(f"{tmp_path}/boards"),
+                               spark.createDataFrame([(1, "Movie 1")], "movie_id int, title string"))
+    monkeypatch.setattr(writer.speed, "current", None)
+    finish(start_speed_view(topic(message(1, 0, 1, 0, 1, 4)), writer, f"{tmp_path}/ranking", available_now=True))
+    assert current_leaderboards(spark, writer.boards).count() == 60
+
+
 def test_live_scores_equal_brute_force(spark):
     pick = random.Random(9)
     seconds = [pick.choice([30 * pick.randrange(600), pick.randrange(18_000), 9_000 + pick.randrange(60)]) for _ in range(250)]

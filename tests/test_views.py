@@ -105,6 +105,15 @@ def test_windows_are_not_shuffled(spark):
     assert "Generate explode(sequence(at" in plan.split("Window")[0] and "Aggregate" not in plan.split("Window")[0]
 
 
+def test_stream_state_is_kept_by_pane(spark, tmp_path):
+    made_up_topic(spark, f"{tmp_path}/topic", [(0, {"user_id": 1, "movie_id": 1, "rating": 5, "timestamp": 1751320000000})], 0)
+    store = speed_store(f"{tmp_path}/speed")
+    query = start_speed_view(read_topic(spark, "parquet", f"{tmp_path}/topic/*"), store, f"{tmp_path}/checkpoint", available_now=True)
+    query.awaitTermination()
+    assert store.current(spark).count() == 60
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
+
+
 def test_state_store_default_leaves_a_chosen_store_alone(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)
