@@ -114,6 +114,22 @@ def test_stream_state_is_kept_by_pane(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
 
 
+def test_windows_with_the_same_statistics_share_a_row(spark, tmp_path):
+    # Made-up ratings: the second batch replaces some windows of the first.
+    store = speed_store(f"{tmp_path}/speed")
+    for chunk, minute in enumerate((0, 10)):
+        made_up_topic(spark, f"{tmp_path}/topic", [(chunk, {"user_id": 1, "movie_id": 1, "rating": 5 - chunk, "timestamp": 1751320000000 + minute * 60_000})], chunk)
+        start_speed_view(read_topic(spark, "parquet", f"{tmp_path}/topic/*"), store, f"{tmp_path}/checkpoint", available_now=True).awaitTermination()
+
+    def counts(rows):
+        return sorted((r["event_count"], r["average_rating"], r["count"]) for r in rows.groupBy("event_count", "average_rating").count().collect())
+
+    want = [(1, 4.0, 20), (1, 5.0, 20), (2, 4.5, 40)]
+    assert counts(store.current(spark)) == want and store.stored_rows(spark).count() <= 6
+    store.compact(spark)
+    assert counts(store.read_snapshot(spark)) == want and counts(store.current(spark)) == want
+
+
 def test_state_store_default_leaves_a_chosen_store_alone(spark):
     key = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(key)
