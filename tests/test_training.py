@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recflow.operators.sampling import bernoulli_sample, number_copies, order_key
 from recflow.operators.selection import flag_first_k
-from recflow.operators.topk import top_k_by_dot
+from recflow.operators.topk import _top_k_rows, top_k_by_dot
 from recflow.plans.training import split_holdout, train_quota
 from recflow.sources.staging import materialize
 
@@ -90,6 +90,39 @@ def test_flag_first_k_equals_row_number(spark):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_big_groups_are_ranked_in_parts(spark):
+    df = made_up_ratings(spark)
+    cols = df.columns
+    numbered = number_copies(df, cols)
+    limits = df.groupBy("user_id").agg(F.floor(F.count(F.lit(1)) * 0.8).alias("lim"))
+    picked = [flag_first_k(numbered, "user_id", order_key(11, cols), ["movie_id", "rating", "timestamp", "copy"], limits, "lim", "pick", rows)
+              for rows in (70, 10_000)]
+    assert picked[0].count() == df.count()
+    assert picked[0].exceptAll(picked[1]).count() == 0 and picked[1].exceptAll(picked[0]).count() == 0
+
+
+def test_rows_are_shuffled_once_for_a_selection(spark, tmp_path):
+    made_up_ratings(spark).withColumn("note", F.lit("x")).write.parquet(f"{tmp_path}/ratings")
+    df = spark.read.parquet(f"{tmp_path}/ratings")
+    limits = df.groupBy("user_id").agg(F.lit(2).alias("lim"))
+    plan = flag_first_k(df, "user_id", "timestamp", ["movie_id"], limits, "lim")._jdf.queryExecution().sparkPlan().toString()
+    assert sum("Scan" in line and "note" in line for line in plan.splitlines()) == 1
+
+
+def test_top_k_of_many_columns_breaks_ties_by_column():
+    pick = np.random.default_rng(3)
+    for top in (3, 40, 10_000):     # many, some and few equal scores
+        scores = pick.integers(0, top, (20, 1000)).astype(float)
+        want = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+        assert (_top_k_rows(np.arange(1000), scores, 5) == want).all()
+
+
+def test_users_are_scored_on_all_cores(spark):
+    factors = spark.createDataFrame([(k, [float(k)]) for k in range(50)], "user_id int, features array<float>").coalesce(1)
+    found = top_k_by_dot(factors, factors.withColumnRenamed("user_id", "movie_id"), 5)
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def brute_top_k(users, movies, k):
     out = {}
     for u, uf in users:
