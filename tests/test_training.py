@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recflow.operators.sampling import bernoulli_sample, number_copies, order_key
 from recflow.operators.selection import flag_first_k
 from recflow.operators.topk import _top_k_rows, top_k_by_dot
-from recflow.plans.training import split_holdout, train_quota
+from recflow.plans.training import als_blocks, split_holdout, train_quota
 from recflow.sources.staging import materialize
 
 
@@ -123,6 +123,12 @@ def test_users_are_scored_on_all_cores(spark):
     assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
 
+def test_more_ratings_are_fitted_in_more_blocks(spark):
+    ratings = made_up_ratings(spark, n=500)
+    assert als_blocks(ratings) == max(10, spark.sparkContext.defaultParallelism)
+    assert als_blocks(ratings, block_ratings=10) == math.ceil(ratings.count() / 10)
+
+
 def brute_top_k(users, movies, k):
     out = {}
     for u, uf in users:
