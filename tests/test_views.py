@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from recflow.operators.windows import pane_window_statistics, window_statistics
+from recflow.operators.windows import pane_window_statistics, window_statistics, windows_of_panes
 from recflow.plans.layout import fresh_layout
 from recflow.session import prepare
 from recflow.sources import snapshots
@@ -105,6 +105,13 @@ def test_windows_are_not_shuffled(spark):
     assert "Generate explode(sequence(at" in plan.split("Window")[0] and "Aggregate" not in plan.split("Window")[0]
 
 
+def test_panes_are_shuffled_before_their_steps_are_made(spark):
+    panes = spark.range(9).selectExpr("1 AS movie_id", "id AS pane", "1L AS n", "3D AS total", "1L AS rated")
+    plan = windows_of_panes(panes)._jdf.queryExecution().optimizedPlan().toString()
+    # From the result down: an inline makes three steps of each pane.
+    assert 0 < plan.index("inline(") < plan.index("RepartitionByExpression")
+
+
 def test_stream_state_is_kept_by_pane(spark, tmp_path):
     made_up_topic(spark, f"{tmp_path}/topic", [(0, {"user_id": 1, "movie_id": 1, "rating": 5, "timestamp": 1751320000000})], 0)
     store = speed_store(f"{tmp_path}/speed")
