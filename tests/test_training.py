@@ -67,6 +67,18 @@ def test_holdout_split_meets_quota_and_keeps_rows(spark):
     assert split.exceptAll(again).count() == 0
 
 
+def test_holdout_split_shuffles_ratings_once(spark):
+    plan = split_holdout(made_up_ratings(spark), 0.8, seed=5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "FileScan" not in plan
+
+
+def test_holdout_split_is_the_same_for_busy_users(spark):
+    df = made_up_ratings(spark)
+    usual, spread = split_holdout(df, 0.8, seed=5), split_holdout(df, 0.8, seed=5, part_rows=300)
+    assert usual.count() == spread.count()
+    assert usual.exceptAll(spread).count() == 0
+
+
 
 
 def test_quota_values(spark):
