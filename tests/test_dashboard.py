@@ -11,9 +11,10 @@ from recflow.operators.ranking import check_top_n
 from recflow.plans.dashboard import (PublishedViews, hourly_activity, publish_views, serve_from_published_views,
                                      summarise_ratings)
 from recflow.plans.layout import Layout
-from recflow.plans.serving import single_user_recommendations, speed_leaderboard, trending_movies
+from recflow.plans.serving import leaderboards, single_user_recommendations, speed_leaderboard, trending_movies
 from recflow.plans.training import als_batch_view, coverage
 from recflow.schemas import MESSAGE_SCHEMA
+from helpers import assert_same_rows
 from test_faulty_input import START, body
 
 
@@ -70,3 +71,10 @@ def test_batch_layer_recommends_five_movies_from_0_to_10(spark, small_dir, tmp_p
     worst = sizes.agg(F.min("n"), F.max("n"), F.min("lo"), F.max("hi")).first()
     assert tuple(worst) == (5, 5, 0.0, 10.0)
     assert spark.read.parquet(layout.training_runs).select("coverage").first()[0] > 0
+
+
+def test_leaderboards_share_one_pass_and_equal_single_ones(spark, small_dir):
+    boards = leaderboards(spark, small_dir, hours=(0, 1, 30), top_n=7)
+    assert boards._jdf.queryExecution().executedPlan().toString().count("rating_messages.parquet") == 1
+    single = [row for hours in (0, 1, 30) for row in speed_leaderboard(spark, small_dir, hours, top_n=7).select(*boards.columns).collect()]
+    assert_same_rows(boards.collect(), single)
