@@ -10,10 +10,11 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from recflow.operators.asof import join_live_scores
 from recflow.operators.sessions import join_pieces, session_pieces
-from recflow.operators.windows import window_statistics
+from recflow.operators.windows import window_runs, window_statistics
 from recflow.schemas import MESSAGE_SCHEMA
 from recflow.sources.messages import valid_ratings
 from recflow.streaming.bursts import ALERT_SCHEMA, start_burst_alerts
@@ -111,6 +112,17 @@ def test_leaderboards_do_not_read_back_all_windows(spark, tmp_path, topic, monke
     assert current_leaderboards(spark, writer.boards).count() == 60
 
 
+def test_only_blocks_with_changed_panes_are_worked_on(spark):
+    panes = spark.createDataFrame([(1, pane, 1, 4.0, 1, pane == 5) for pane in (5, 30, 900, 5000)],
+                                  "movie_id int, pane long, n long, total double, rated long, changed boolean")
+    runs = window_runs(panes, having=F.col("changed"))
+    plan = runs._jdf.queryExecution().optimizedPlan().toString()
+    # Plans are read from the bottom: unchanged blocks go before each pane's steps are made.
+    assert plan.index("Generate inline") < plan.index("Filter (isnotnull(any_wanted")
+    windows = {at: row.event_count for row in runs.collect() for at in range(row["at"], row.until)}
+    assert windows == {at: 1 if at < -29 else 2 for at in range(-54, 6)}
+
+
 def test_live_scores_equal_brute_force(spark):
     pick = random.Random(9)
     seconds = [pick.choice([30 * pick.randrange(600), pick.randrange(18_000), 9_000 + pick.randrange(60)]) for _ in range(250)]
