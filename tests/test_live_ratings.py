@@ -21,8 +21,9 @@ from recflow.streaming.bursts import ALERT_SCHEMA, start_burst_alerts
 from recflow.streaming.distinct import read_distinct_ratings, start_distinct_ratings
 from recflow.streaming.leaderboards import LeaderboardWriter, current_leaderboards, leaderboard_store, rank_windows
 from recflow.streaming.sessions import current_sessions, session_store, start_sessions
-from recflow.streaming.speed import speed_store, start_speed_view
+from recflow.streaming.speed import PANE_SCHEMA, speed_store, start_speed_view
 from recflow.streaming.topic import read_topic
+from recflow.streaming.upserts import UpsertStore
 
 START = dt.datetime(2025, 6, 1, 12)
 MINUTE = dt.timedelta(minutes=1)
@@ -123,6 +124,16 @@ def test_only_blocks_with_changed_panes_are_worked_on(spark):
     assert windows == {at: 1 if at < -29 else 2 for at in range(-54, 6)}
 
 
+def test_last_event_is_found_without_merging_panes(spark, tmp_path):
+    store = UpsertStore(f"{tmp_path}/panes", ["pane", "movie_id"], PANE_SCHEMA)
+    assert store.committed_rows(spark).count() == 0
+    for batch_id in range(3):
+        store.write_batch(spark.createDataFrame([(1, 1, batch_id + 1, 1.0, 1, 70 + batch_id, batch_id)], PANE_SCHEMA), batch_id)
+    rows = store.committed_rows(spark, before=2)
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.agg(F.max("last_event")).first()[0] == store.current(spark, before=2).first().last_event == 71
+
+
 def test_live_scores_equal_brute_force(spark):
     pick = random.Random(9)
     seconds = [pick.choice([30 * pick.randrange(600), pick.randrange(18_000), 9_000 + pick.randrange(60)]) for _ in range(250)]
