@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from recflow.operators.windows import pane_window_statistics, window_statistics, windows_of_panes
+from recflow.operators.windows import pane_tasks, pane_totals, pane_window_statistics, window_statistics, windows_of_panes
 from recflow.plans.layout import fresh_layout
 from recflow.session import prepare
 from recflow.sources import snapshots
@@ -112,6 +112,16 @@ def test_panes_are_shuffled_before_their_steps_are_made(spark):
     assert 0 < plan.index("inline(") < plan.index("RepartitionByExpression")
 
 
+def test_more_panes_are_turned_into_windows_by_more_tasks(spark):
+    events = spark.range(100).select((F.col("id") % 7).cast("int").alias("movie_id"), F.lit(3.0).alias("rating"),
+                                     F.timestamp_seconds(F.col("id") * 40).alias("event_time"))
+    panes = pane_totals(events)
+    tasks = pane_tasks(panes, task_panes=10)
+    windows, usual = windows_of_panes(panes, tasks=tasks), windows_of_panes(panes)
+    assert tasks == windows.rdd.getNumPartitions() == 10
+    assert windows.count() == usual.count() and windows.exceptAll(usual).count() == 0
+
+
 def test_stream_state_is_kept_by_pane(spark, tmp_path):
     made_up_topic(spark, f"{tmp_path}/topic", [(0, {"user_id": 1, "movie_id": 1, "rating": 5, "timestamp": 1751320000000})], 0)
     store = speed_store(f"{tmp_path}/speed")
