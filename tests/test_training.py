@@ -72,6 +72,13 @@ def test_holdout_split_shuffles_ratings_once(spark):
     assert plan.count("Exchange hashpartitioning") == 1 and "FileScan" not in plan
 
 
+def test_more_ratings_are_split_in_more_tasks(spark):
+    df = made_up_ratings(spark, n=500)
+    usual, spread = split_holdout(df, 0.8, seed=5), split_holdout(df, 0.8, seed=5, task_rows=20)
+    assert spread.rdd.getNumPartitions() == math.ceil(df.count() / 20)
+    assert usual.count() == spread.count() and usual.exceptAll(spread).count() == 0
+
+
 def test_holdout_split_is_the_same_for_busy_users(spark):
     df = made_up_ratings(spark)
     usual, spread = split_holdout(df, 0.8, seed=5), split_holdout(df, 0.8, seed=5, part_rows=300)
