@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recflow.operators.sampling import bernoulli_sample, number_copies, order_key
 from recflow.operators.selection import flag_first_k
-from recflow.operators.topk import _top_k_rows, top_k_by_dot
+from recflow.operators.topk import _item_blocks, _longest_first, _top_k_of_blocks, _top_k_rows, top_k_by_dot
 from recflow.plans.training import als_blocks, split_holdout, train_quota
 from recflow.sources.staging import materialize
 
@@ -136,6 +136,23 @@ def test_top_k_of_many_columns_breaks_ties_by_column():
         assert (_top_k_rows(np.arange(1000), scores, 5) == want).all()
 
 
+def test_top_k_of_blocks_equals_scoring_all_items():
+    pick = np.random.default_rng(5)
+    ids = np.sort(pick.choice(100_000, 7000, replace=False))
+    matrix, users = pick.integers(-2, 9, (7000, 4)) / 64, pick.integers(-2, 9, (300, 4)) / 64   # many equal scores
+    users[0] = 0
+    found, scores = _top_k_of_blocks(users, _item_blocks(*_longest_first(ids, matrix)), 5)
+    want = np.argsort(-(users @ matrix.T), axis=1, kind="stable")[:, :5]
+    assert (found == ids[want]).all() and (scores == np.take_along_axis(users @ matrix.T, want, axis=1)).all()
+
+
+def test_items_too_short_to_be_among_the_best_are_not_scored():
+    long = (np.array([4, 7]), np.array([[3.0, 0.0], [2.0, 2.0]]), 3.0)
+    short = (np.array([1, 2]), None, 0.5)     # scoring it would fail
+    found, _ = _top_k_of_blocks(np.array([[1.0, 0.0], [1.0, 1.0]]), [long, short], 2)
+    assert found.tolist() == [[4, 7], [7, 4]]
+
+
 def test_users_are_scored_on_all_cores(spark):
     factors = spark.createDataFrame([(k, [float(k)]) for k in range(50)], "user_id int, features array<float>").coalesce(1)
     found = top_k_by_dot(factors, factors.withColumnRenamed("user_id", "movie_id"), 5)
